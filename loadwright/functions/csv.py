@@ -18,7 +18,7 @@ Dialects:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 QUOTED = "quoted"
@@ -63,9 +63,38 @@ def quoted_token_pattern(d: Column) -> Column:
     )
 
 
+# Names of the per-delimiter pattern columns added by ``with_patterns``.
+P_TOKEN = "_p_token"
+P_UNCLOSED = "_p_unclosed"
+P_REST = "_p_rest"
+P_SPLIT = "_p_split"
+P_ESCAPED = "_p_escaped"
+
+
+def with_patterns(df: DataFrame, delimiter: str = "delimiter") -> DataFrame:
+    """Add the dialect patterns for each row's delimiter as string columns.
+
+    Apply this to a small frame (read specs, task lists) and join it to the
+    lines: the record expressions then reference the patterns instead of
+    rebuilding them for every line.
+    """
+    d = F.col(delimiter)
+    return df.withColumns(
+        {
+            P_TOKEN: quoted_token_pattern(d),
+            P_UNCLOSED: F.concat(_lit("(?s)^"), delim_regex(d), _lit('"(?:[^"]++|"")*+\\z')),
+            P_REST: F.concat(_lit('(?s)^(?:[^"]++|"")*+"'), not_delim(d), _lit("*+(.*)\\z")),
+            P_SPLIT: delim_regex(d),
+            P_ESCAPED: F.concat(
+                _lit("(?s)"), delim_regex(d), _lit("((?:"), not_delim_nor_backslash(d), _lit("|\\\\.)*+)")
+            ),
+        }
+    )
+
+
 def quoted_tokens(text: Column, d: Column) -> Column:
-    """Raw quoted-dialect fields of a record, quotes still in place."""
-    return F.regexp_extract_all(F.concat(d, text), quoted_token_pattern(d), F.lit(1))
+    """Raw quoted-dialect fields of a record, quotes still in place (needs ``with_patterns``)."""
+    return F.regexp_extract_all(F.concat(d, text), F.col(P_TOKEN), F.lit(1))
 
 
 _QUOTED_VALUE = '(?s)^"((?:[^"]++|"")*+)(?:"(.*))?$'
@@ -87,12 +116,11 @@ def quoted_field_values(tokens: Column) -> Column:
     )
 
 
-def _ends_inside_quote_from_start(text_with_leading_delim: Column, d: Column) -> Column:
+def _ends_inside_quote_from_start(text_with_leading_delim: Column) -> Column:
     """Whether a line that begins at a field start ends inside an open quoted field."""
-    toks = F.regexp_extract_all(text_with_leading_delim, quoted_token_pattern(d), F.lit(0))
+    toks = F.regexp_extract_all(text_with_leading_delim, F.col(P_TOKEN), F.lit(0))
     last = F.element_at(toks, -1)
-    unclosed = F.concat(_lit("(?s)^"), delim_regex(d), _lit('"(?:[^"]++|"")*+\\z'))
-    return F.coalesce(F.regexp_like(last, unclosed), F.lit(False))
+    return F.coalesce(F.regexp_like(last, F.col(P_UNCLOSED)), F.lit(False))
 
 
 def quote_transition(text: Column, d: Column) -> tuple[Column, Column]:
@@ -100,24 +128,19 @@ def quote_transition(text: Column, d: Column) -> tuple[Column, Column]:
 
     Returns two boolean columns ``(out_if_outside, out_if_inside)``: true means the
     line ends inside a quoted field, so the record continues on the next line.
-    A line without any '"' keeps the state it started with.
+    A line without any '"' keeps the state it started with.  Needs ``with_patterns``.
     """
     no_quote = F.instr(text, '"') == 0
     from_outside = F.when(no_quote, F.lit(False)).otherwise(
-        _ends_inside_quote_from_start(F.concat(d, text), d)
+        _ends_inside_quote_from_start(F.concat(d, text))
     )
     stays_inside = text.rlike('(?s)^(?:[^"]++|"")*+\\z')
-    rest = F.call_function(
-        "regexp_extract",
-        text,
-        F.concat(_lit('(?s)^(?:[^"]++|"")*+"'), not_delim(d), _lit("*+(.*)\\z")),
-        F.lit(1),
-    )
+    rest = F.call_function("regexp_extract", text, F.col(P_REST), F.lit(1))
     from_inside = (
         F.when(no_quote, F.lit(True))
         .when(stays_inside, F.lit(True))
         .when(rest == "", F.lit(False))
-        .otherwise(_ends_inside_quote_from_start(rest, d))
+        .otherwise(_ends_inside_quote_from_start(rest))
     )
     return from_outside, from_inside
 
@@ -136,9 +159,9 @@ def header_names(line: Column, d: Column) -> Column:
     )
 
 
-def raw_fields(text: Column, d: Column, header_count: Column) -> tuple[Column, Column]:
+def raw_fields(text: Column, header_count: Column) -> tuple[Column, Column]:
     """Raw dialect: ``(fields, n_fields)``; surplus pieces join the last field."""
-    pattern = delim_regex(d)
+    pattern = F.col(P_SPLIT)
     pieces = F.split(text, pattern, F.lit(-1))
     limit = F.when(header_count > 0, header_count).otherwise(F.lit(-1))
     joined = F.split(text, pattern, limit)
@@ -166,10 +189,7 @@ def ends_with_lone_backslash(text: Column) -> Column:
 
 def escaped_fields(text: Column, d: Column) -> tuple[Column, Column]:
     """Escaped dialect: ``(fields, n_fields)``; both NULL for a bad record."""
-    token = F.concat(
-        _lit("(?s)"), delim_regex(d), _lit("((?:"), not_delim_nor_backslash(d), _lit("|\\\\.)*+)")
-    )
-    toks = F.regexp_extract_all(F.concat(d, text), token, F.lit(1))
+    toks = F.regexp_extract_all(F.concat(d, text), F.col(P_ESCAPED), F.lit(1))
     fields = F.transform(
         toks,
         lambda t: F.when(t == "\\N", F.lit(None).cast("string"))

@@ -12,7 +12,10 @@ two levels:
    summaries (one row per chunk) and joined back.
 
 The lines are expected to be hash-partitioned by (file_id, chunk) already, so
-the chunk windows add no shuffle.
+the chunk windows add no shuffle.  The per-chunk summaries are broadcast: they
+hold one small row per chunk, so their size is bounded by the line count
+divided by ``chunk_lines`` (about a million rows for 10^11 lines at the default
+chunk size), never by a file's size.
 """
 
 from __future__ import annotations
@@ -55,7 +58,7 @@ def with_byte_offsets(
     )
     if limit is not None:
         chunk_start = chunk_start.where(F.col("_cs") < limit)
-    out = lines.join(chunk_start, [*keys, "chunk"], "inner").withColumn(
+    out = lines.join(F.broadcast(chunk_start), [*keys, "chunk"], "inner").withColumn(
         "start_offset",
         F.col("_cs")
         + F.coalesce(F.sum(F.col(size_col) + 1).over(_chunk_window(keys, False)), F.lit(0)),
@@ -124,7 +127,7 @@ def with_quote_states(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
         .otherwise(_parity(F.col("_p")))
         .alias("_chunk_in"),
     )
-    t = t.join(chunk, [*keys, "chunk"], "left")
+    t = t.join(F.broadcast(chunk), [*keys, "chunk"], "left")
     state_in = F.when(
         F.col("_lc").isNotNull(), F.col("_lc.v") != _parity(F.col("_s") - F.col("_lc._s"))
     ).otherwise(F.col("_chunk_in") != _parity(F.col("_s")))
@@ -134,12 +137,128 @@ def with_quote_states(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     return t.drop("_flip", "_const", "_s", "_lc", "_chunk_in")
 
 
-def with_last_marked(lines: DataFrame, keys: Sequence[str], mark: str, out: str) -> DataFrame:
-    """Add ``out``: the greatest line_no at or before the line whose ``mark`` is true."""
+def with_last_marked(
+    lines: DataFrame, keys: Sequence[str], mark: str, out: str, first_out: str | None = None
+) -> DataFrame:
+    """Add ``out``: the greatest line_no at or before the line whose ``mark`` is true.
+
+    With ``first_out``, also add the smallest marked line_no of the whole partition.
+    """
     keys = list(keys)
     marked = F.when(F.col(mark), F.col("line_no"))
     t = lines.withColumn("_lm", F.max(marked).over(_chunk_window(keys, True)))
-    chunk = t.groupBy(*keys, "chunk").agg(F.max(marked).alias("_cm"))
-    chunk = chunk.select(*keys, "chunk", F.max("_cm").over(_across_chunks(keys)).alias("_pm"))
-    t = t.join(chunk, [*keys, "chunk"], "left")
-    return t.withColumn(out, F.coalesce("_lm", "_pm")).drop("_lm", "_pm")
+    chunk = t.groupBy(*keys, "chunk").agg(F.max(marked).alias("_cm"), F.min(marked).alias("_cmin"))
+    chunk = chunk.select(
+        *keys,
+        "chunk",
+        F.max("_cm").over(_across_chunks(keys)).alias("_pm"),
+        F.min("_cmin").over(Window.partitionBy(*keys)).alias("_first"),
+    )
+    t = t.join(F.broadcast(chunk), [*keys, "chunk"], "left")
+    t = t.withColumn(out, F.coalesce("_lm", "_pm"))
+    if first_out:
+        t = t.withColumnRenamed("_first", first_out)
+    return t.drop("_lm", "_pm", "_first")
+
+
+def _join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Left join on columns that may hold NULL (NULL matches NULL)."""
+    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in on], *[c for c in right.columns if c not in on])
+    cond = [left[c].eqNullSafe(r[f"_r_{c}"]) for c in on]
+    return left.join(r, cond, "left").drop(*[f"_r_{c}" for c in on])
+
+
+def _order_struct(order: Sequence[str]) -> Column:
+    return F.struct(*[F.col(c) for c in order])
+
+
+def prefix_last(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    chunk: str,
+    value: Column,
+    out: str,
+    inclusive: bool = False,
+) -> DataFrame:
+    """Add ``out``: the last non-NULL ``value`` before each row (in ``order``) of its key.
+
+    Two levels, as for file lines: a window inside each (key, chunk) and a
+    running "last" over one summary row per (key, chunk).  ``chunk`` must grow
+    with ``order`` (a day for timestamped events, for example).
+    """
+    keys = list(keys)
+    ordk = _order_struct(order)
+    t = df.withColumn("_v", value).withColumn("_o", ordk)
+    w = Window.partitionBy(*keys, chunk).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow if inclusive else -1
+    )
+    t = t.withColumn("_in", F.last("_v", ignorenulls=True).over(w))
+    # One row per (key, chunk): the chunk's last value, carried over chunks that
+    # have none.
+    chunks = t.select(*keys, chunk).distinct()
+    lasts = (
+        t.where(F.col("_v").isNotNull()).groupBy(*keys, chunk).agg(F.max_by("_v", "_o").alias("_cl"))
+    )
+    all_chunks = _join_null_safe(chunks, lasts, [*keys, chunk]).select(
+        *keys,
+        chunk,
+        F.last("_cl", ignorenulls=True)
+        .over(Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_before"),
+    )
+    t = _join_null_safe(t, all_chunks, [*keys, chunk])
+    return t.withColumn(out, F.coalesce("_in", "_before")).drop("_v", "_o", "_in", "_before")
+
+
+def prefix_sum(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    chunk: str,
+    value: Column,
+    out: str,
+    inclusive: bool = True,
+) -> DataFrame:
+    """Add ``out``: the running sum of ``value`` per key in ``order`` (two levels)."""
+    keys = list(keys)
+    t = df.withColumn("_v", F.coalesce(value, F.lit(0)))
+    w = Window.partitionBy(*keys, chunk).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow if inclusive else -1
+    )
+    t = t.withColumn("_in", F.coalesce(F.sum("_v").over(w), F.lit(0)))
+    totals = t.groupBy(*keys, chunk).agg(F.sum("_v").alias("_ct"))
+    totals = totals.select(
+        *keys,
+        chunk,
+        F.coalesce(
+            F.sum("_ct").over(
+                Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ).alias("_before"),
+    )
+    t = _join_null_safe(t, totals, [*keys, chunk])
+    return t.withColumn(out, F.col("_in") + F.col("_before")).drop("_v", "_in", "_before")
+
+
+def prefix_reset_sum(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    chunk: str,
+    add: Column,
+    reset: Column,
+    out: str,
+) -> DataFrame:
+    """Add ``out``: running total after each row, where a reset row sets it to 0 first.
+
+    running(k) = S(k) - base(j), with S the inclusive running sum of ``add`` and
+    j the last reset at or before k (base(j) = S(j) - add(j)); 0 before any reset.
+    """
+    t = df.withColumn("_add", F.coalesce(add, F.lit(0)))
+    t = prefix_sum(t, keys, order, chunk, F.col("_add"), "_S")
+    t = prefix_last(
+        t, keys, order, chunk, F.when(reset, F.col("_S") - F.col("_add")), "_base", inclusive=True
+    )
+    return t.withColumn(out, F.col("_S") - F.coalesce("_base", F.lit(0))).drop("_add", "_S", "_base")

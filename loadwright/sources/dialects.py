@@ -29,7 +29,7 @@ RECORD_COLUMNS = [
 
 def spec_headers(t: LoaderTables, specs: DataFrame) -> DataFrame:
     """Header field count per spec (quote-aware, as for the header names)."""
-    distinct = specs.select(*SPEC_KEYS).distinct()
+    distinct = csv.with_patterns(specs.select(*SPEC_KEYS).distinct())
     j = distinct.join(header_lines(t), "file_id", "inner")
     line = text.drop_final_cr(text.decode(text.strip_bom(F.col("raw"), F.lit(0)), F.col("enc")))
     return j.select(*SPEC_KEYS, F.size(csv.header_names(line, F.col("delimiter"))).alias("header_count"))
@@ -40,28 +40,36 @@ def quoted_records(t: LoaderTables, specs: DataFrame) -> DataFrame:
     out0, out1 = csv.quote_transition(F.col("text"), F.col("delimiter"))
     lines = with_quote_states(lines.withColumn("out0", out0).withColumn("out1", out1), SPEC_KEYS)
     # A blank line outside quotes is no record; inside quotes it is part of a value.
-    lines = lines.where(F.col("state_in") | ~text.is_blank(F.col("text")))
+    lines = lines.where(F.col("state_in") | ~text.is_blank(F.col("text"))).drop(
+        csv.P_UNCLOSED, csv.P_REST, csv.P_SPLIT, csv.P_ESCAPED, "out0", "out1"
+    )
+    # Every line learns where its record starts and where the file's first record
+    # (the header) starts; the summaries per chunk are tiny and broadcast.
+    lines = with_last_marked(
+        lines.withColumn("_start", ~F.col("state_in")), SPEC_KEYS, "_start", "first_line_no", "_hdr"
+    )
     single = lines.where(~F.col("state_in") & ~F.col("state_out")).select(
         *SPEC_KEYS,
-        F.col("line_no").alias("first_line_no"),
+        csv.P_TOKEN,
+        "first_line_no",
+        "_hdr",
         F.col("line_no").alias("last_line_no"),
         F.lit(1).alias("n_lines"),
         F.col("text").alias("raw_text"),
         "valid",
         F.lit(False).alias("unclosed"),
     )
-    multi_lines = with_last_marked(
-        lines.where(F.col("state_in") | F.col("state_out")).withColumn("_start", ~F.col("state_in")),
-        SPEC_KEYS,
-        "_start",
-        "first_line_no",
-    )
-    grouped = multi_lines.groupBy(*SPEC_KEYS, "first_line_no").agg(
-        F.sort_array(F.collect_list(F.struct("line_no", "text", "valid", "state_out"))).alias("_ls")
+    # Only lines of records that span lines are grouped (shuffled) by record.
+    grouped = (
+        lines.where(F.col("state_in") | F.col("state_out"))
+        .groupBy(*SPEC_KEYS, csv.P_TOKEN, "first_line_no", "_hdr")
+        .agg(F.sort_array(F.collect_list(F.struct("line_no", "text", "valid", "state_out"))).alias("_ls"))
     )
     multi = grouped.select(
         *SPEC_KEYS,
+        csv.P_TOKEN,
         "first_line_no",
+        "_hdr",
         F.element_at("_ls", -1)["line_no"].alias("last_line_no"),
         F.size("_ls").alias("n_lines"),
         F.array_join(F.transform("_ls", lambda x: x["text"]), "\n").alias("raw_text"),
@@ -69,8 +77,6 @@ def quoted_records(t: LoaderTables, specs: DataFrame) -> DataFrame:
         F.element_at("_ls", -1)["state_out"].alias("unclosed"),
     )
     recs = single.unionByName(multi)
-    first = recs.groupBy(*SPEC_KEYS).agg(F.min("first_line_no").alias("_hdr"))
-    recs = recs.join(first, SPEC_KEYS, "left")
     body = text.drop_final_cr(F.col("raw_text"))
     fields = csv.quoted_field_values(csv.quoted_tokens(body, F.col("delimiter")))
     return recs.select(
@@ -94,9 +100,7 @@ def _line_records(t: LoaderTables, specs: DataFrame, dialect: str) -> DataFrame:
     if dialect == csv.RAW:
         heads = broadcast_if_small(spec_headers(t, specs.where(F.col("dialect") == dialect)))
         lines = lines.join(heads, SPEC_KEYS, "left")
-        fields, n = csv.raw_fields(
-            text.drop_final_cr(F.col("text")), F.col("delimiter"), F.coalesce("header_count", F.lit(0))
-        )
+        fields, n = csv.raw_fields(text.drop_final_cr(F.col("text")), F.coalesce("header_count", F.lit(0)))
     else:
         fields, n = csv.escaped_fields(F.col("text"), F.col("delimiter"))
     return lines.select(

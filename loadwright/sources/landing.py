@@ -172,7 +172,7 @@ def file_headers(t: LoaderTables) -> DataFrame:
 
     def build() -> DataFrame:
         tasks = checked_tasks(t).where(readable_file())
-        tasks = with_encoding(t, tasks)
+        tasks = csv.with_patterns(with_encoding(t, tasks))
         hl = header_lines(t)
         j = tasks.join(hl, "file_id", "inner")
         line = text.drop_final_cr(
@@ -210,11 +210,12 @@ def read_specs(t: LoaderTables, tasks: DataFrame, dialect: "F.Column | None" = N
 
 def spec_lines(t: LoaderTables, specs: DataFrame) -> DataFrame:
     """Decoded lines of every distinct spec: spec keys, line_no, chunk, text, valid."""
-    distinct_specs = broadcast_if_small(specs.select(*SPEC_KEYS).distinct())
+    distinct_specs = broadcast_if_small(csv.with_patterns(specs.select(*SPEC_KEYS).distinct()))
     j = t.lines.join(distinct_specs, "file_id", "inner")
     raw = text.strip_bom(F.col("raw"), F.col("line_no"))
     return j.select(
         *SPEC_KEYS,
+        csv.P_TOKEN, csv.P_UNCLOSED, csv.P_REST, csv.P_SPLIT, csv.P_ESCAPED,
         "line_no",
         "chunk",
         text.decode(raw, F.col("enc")).alias("text"),

@@ -100,9 +100,9 @@ class LoaderTables:
             chunked = raw.withColumn(
                 "chunk", F.floor(F.col("line_no") / F.lit(self.chunk_lines)).cast("long")
             )
-            return chunked.repartition("file_id", "chunk").dropDuplicates(
-                ["file_id", "chunk", "line_no"]
-            )
+            # Copies are identical rows, so a plain distinct drops them; it hashes
+            # the whole row and needs no sort.
+            return chunked.repartition("file_id", "chunk").distinct()
 
         return self.memo("lines", build)
 
