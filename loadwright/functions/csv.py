@@ -1,9 +1,12 @@
 """Delimited-text expressions for the three load dialects.
 
-Patterns are built per row from the delimiter column, so one scan can read files
-with different delimiters.  Spark's regular-expression functions cache the last
-compiled pattern, and rows of one file arrive together, so each pattern is
-compiled about once per file and partition.
+The expressions are written as Spark SQL text (``F.expr``): each is built in
+the JVM in one call, and all of it runs in whole-stage code generation.  Regular
+expressions are SQL raw literals (``r'...'``).  Patterns that depend on the
+delimiter are computed once per read spec by ``with_patterns`` and carried as
+columns; Spark's regular-expression functions keep the last compiled pattern,
+and rows of one file arrive together, so each is compiled about once per file
+and partition.
 
 Dialects:
 
@@ -25,50 +28,39 @@ QUOTED = "quoted"
 RAW = "raw"
 ESCAPED = "escaped"
 
-
-def _lit(s: str) -> Column:
-    return F.lit(s)
-
-
-def delim_regex(d: Column) -> Column:
-    """The delimiter as a literal regular expression."""
-    return F.concat(_lit("\\Q"), d, _lit("\\E"))
-
-
-def _single_char_escaped(d: Column) -> Column:
-    # Inside a character class: letters and digits stand for themselves, any
-    # other character is made literal with a backslash.
-    return F.when(d.rlike("^[A-Za-z0-9]$"), d).otherwise(F.concat(_lit("\\"), d))
+# Names of the per-delimiter pattern columns added by ``with_patterns``.
+P_TOKEN = "_p_token"
+P_UNCLOSED = "_p_unclosed"
+P_REST = "_p_rest"
+P_SPLIT = "_p_split"
+P_ESCAPED = "_p_escaped"
+PATTERN_COLUMNS = [P_TOKEN, P_UNCLOSED, P_REST, P_SPLIT, P_ESCAPED]
 
 
-def not_delim(d: Column) -> Column:
-    """One character that is not the delimiter."""
-    return F.when(
-        F.length(d) == 1, F.concat(_lit("[^"), _single_char_escaped(d), _lit("]"))
-    ).otherwise(F.concat(_lit("(?:(?!"), delim_regex(d), _lit(").)")))
+def _delim_re(d: str) -> str:
+    """SQL for the delimiter as a literal regular expression."""
+    return f"concat(r'\\Q', {d}, r'\\E')"
 
 
-def not_delim_nor_backslash(d: Column) -> Column:
-    return F.when(
-        F.length(d) == 1, F.concat(_lit("[^\\\\"), _single_char_escaped(d), _lit("]"))
-    ).otherwise(F.concat(_lit("(?:(?!"), delim_regex(d), _lit(")[^\\\\])")))
+def _class_char(d: str) -> str:
+    # Inside a character class letters and digits stand for themselves; any other
+    # character is made literal with a backslash.
+    return f"CASE WHEN {d} RLIKE r'^[A-Za-z0-9]$' THEN {d} ELSE concat(r'\\', {d}) END"
 
 
-def quoted_token_pattern(d: Column) -> Column:
-    """Delimiter followed by one quoted-dialect field (group 1)."""
-    nd = not_delim(d)
-    return F.concat(
-        _lit('(?s)'), delim_regex(d),
-        _lit('("(?:[^"]++|"")*+(?:"'), nd, _lit("*+)?|"), nd, _lit("*+)"),
+def _not_delim(d: str) -> str:
+    """SQL for a pattern matching one character that is not the delimiter."""
+    return (
+        f"CASE WHEN length({d}) = 1 THEN concat('[^', {_class_char(d)}, ']') "
+        f"ELSE concat('(?:(?!', {_delim_re(d)}, ').)') END"
     )
 
 
-# Names of the per-delimiter pattern columns added by ``with_patterns``.
-P_TOKEN = "_p_token"
-P_UNCLOSED = "_p_unclosed"
-P_REST = "_p_rest"
-P_SPLIT = "_p_split"
-P_ESCAPED = "_p_escaped"
+def _not_delim_nor_backslash(d: str) -> str:
+    return (
+        f"CASE WHEN length({d}) = 1 THEN concat(r'[^\\\\', {_class_char(d)}, ']') "
+        f"ELSE concat('(?:(?!', {_delim_re(d)}, r')[^\\\\])') END"
+    )
 
 
 def with_patterns(df: DataFrame, delimiter: str = "delimiter") -> DataFrame:
@@ -78,126 +70,103 @@ def with_patterns(df: DataFrame, delimiter: str = "delimiter") -> DataFrame:
     lines: the record expressions then reference the patterns instead of
     rebuilding them for every line.
     """
-    d = F.col(delimiter)
+    d = f"`{delimiter}`"
+    nd = _not_delim(d)
     return df.withColumns(
         {
-            P_TOKEN: quoted_token_pattern(d),
-            P_UNCLOSED: F.concat(_lit("(?s)^"), delim_regex(d), _lit('"(?:[^"]++|"")*+\\z')),
-            P_REST: F.concat(_lit('(?s)^(?:[^"]++|"")*+"'), not_delim(d), _lit("*+(.*)\\z")),
-            P_SPLIT: delim_regex(d),
-            P_ESCAPED: F.concat(
-                _lit("(?s)"), delim_regex(d), _lit("((?:"), not_delim_nor_backslash(d), _lit("|\\\\.)*+)")
+            P_TOKEN: F.expr(
+                f"""concat('(?s)', {_delim_re(d)}, r'("(?:[^"]++|"")*+(?:"', {nd}, '*+)?|', {nd}, '*+)')"""
+            ),
+            P_UNCLOSED: F.expr(f"""concat('(?s)^', {_delim_re(d)}, r'"(?:[^"]++|"")*+\\z')"""),
+            P_REST: F.expr(f"""concat(r'(?s)^(?:[^"]++|"")*+"', {nd}, r'*+(.*)\\z')"""),
+            P_SPLIT: F.expr(_delim_re(d)),
+            P_ESCAPED: F.expr(
+                f"concat('(?s)', {_delim_re(d)}, '((?:', {_not_delim_nor_backslash(d)}, r'|\\\\.)*+)')"
             ),
         }
     )
 
 
-def quoted_tokens(text: Column, d: Column) -> Column:
-    """Raw quoted-dialect fields of a record, quotes still in place (needs ``with_patterns``)."""
-    return F.regexp_extract_all(F.concat(d, text), F.col(P_TOKEN), F.lit(1))
+def quoted_tokens_sql(text: str, d: str) -> str:
+    return f"regexp_extract_all(concat({d}, {text}), {P_TOKEN}, 1)"
 
 
-_QUOTED_VALUE = '(?s)^"((?:[^"]++|"")*+)(?:"(.*))?$'
+# A quoted token: opening quote, content ('""' for a quote), optional closing
+# quote and the text after it.
+_QUOTED_VALUE = r'''r'(?s)^"((?:[^"]++|"")*+)(?:"(.*))?$' '''.strip()
 
 
-def quoted_field_values(tokens: Column) -> Column:
-    """Turn raw quoted-dialect tokens into values: unquote, '""' to '"', empty to NULL."""
-    return F.transform(
-        tokens,
-        lambda t: F.when(t == "", F.lit(None).cast("string"))
-        .when(
-            t.startswith('"'),
-            F.concat(
-                F.replace(F.regexp_extract(t, _QUOTED_VALUE, 1), F.lit('""'), F.lit('"')),
-                F.regexp_extract(t, _QUOTED_VALUE, 2),
-            ),
-        )
-        .otherwise(t),
+def quoted_values_sql(tokens: str) -> str:
+    return (
+        f"transform({tokens}, t -> CASE WHEN t = '' THEN CAST(NULL AS STRING) "
+        f"WHEN startswith(t, '\"') THEN concat(replace(regexp_extract(t, {_QUOTED_VALUE}, 1), '\"\"', '\"'), "
+        f"regexp_extract(t, {_QUOTED_VALUE}, 2)) ELSE t END)"
     )
 
 
-def _ends_inside_quote_from_start(text_with_leading_delim: Column) -> Column:
-    """Whether a line that begins at a field start ends inside an open quoted field."""
-    toks = F.regexp_extract_all(text_with_leading_delim, F.col(P_TOKEN), F.lit(0))
-    last = F.element_at(toks, -1)
-    return F.coalesce(F.regexp_like(last, F.col(P_UNCLOSED)), F.lit(False))
+def quoted_fields(text: str, d: str = "delimiter") -> Column:
+    """Quoted-dialect values of a record (needs ``with_patterns``)."""
+    return F.expr(quoted_values_sql(quoted_tokens_sql(text, d)))
 
 
-def quote_transition(text: Column, d: Column) -> tuple[Column, Column]:
+def _ends_inside_sql(with_delim: str) -> str:
+    return (
+        f"coalesce(element_at(regexp_extract_all({with_delim}, {P_TOKEN}, 0), -1) RLIKE {P_UNCLOSED}, false)"
+    )
+
+
+def quote_transition(text: str = "text", d: str = "delimiter") -> tuple[Column, Column]:
     """Quote state at the end of a line, for a line starting outside and inside quotes.
 
     Returns two boolean columns ``(out_if_outside, out_if_inside)``: true means the
     line ends inside a quoted field, so the record continues on the next line.
     A line without any '"' keeps the state it started with.  Needs ``with_patterns``.
     """
-    no_quote = F.instr(text, '"') == 0
-    from_outside = F.when(no_quote, F.lit(False)).otherwise(
-        _ends_inside_quote_from_start(F.concat(d, text))
-    )
-    stays_inside = text.rlike('(?s)^(?:[^"]++|"")*+\\z')
-    rest = F.call_function("regexp_extract", text, F.col(P_REST), F.lit(1))
-    from_inside = (
-        F.when(no_quote, F.lit(True))
-        .when(stays_inside, F.lit(True))
-        .when(rest == "", F.lit(False))
-        .otherwise(_ends_inside_quote_from_start(rest))
+    no_quote = f"instr({text}, '\"') = 0"
+    rest = f"regexp_extract({text}, {P_REST}, 1)"
+    outside = F.expr(f"CASE WHEN {no_quote} THEN false ELSE {_ends_inside_sql(f'concat({d}, {text})')} END")
+    inside = F.expr(
+        f"""CASE WHEN {no_quote} THEN true
+             WHEN {text} RLIKE r'(?s)^(?:[^"]++|"")*+\\z' THEN true
+             WHEN {rest} = '' THEN false
+             ELSE {_ends_inside_sql(rest)} END"""
     )
-    return from_outside, from_inside
+    return outside, inside
 
 
-def header_names(line: Column, d: Column) -> Column:
+def header_names_sql(line: str, d: str) -> str:
     """Header names: quote-aware split, then surrounding spaces and quotes removed."""
-    toks = quoted_tokens(line, d)
-    return F.transform(
-        toks,
-        lambda t: F.when(
-            (F.length(F.btrim(t)) >= 2) & F.btrim(t).startswith('"') & F.btrim(t).endswith('"'),
-            F.replace(
-                F.substring(F.btrim(t), F.lit(2), F.length(F.btrim(t)) - 2), F.lit('""'), F.lit('"')
-            ),
-        ).otherwise(F.btrim(t)),
+    return (
+        f"transform({quoted_tokens_sql(line, d)}, t -> CASE "
+        f"WHEN length(btrim(t)) >= 2 AND startswith(btrim(t), '\"') AND endswith(btrim(t), '\"') "
+        f"THEN replace(substring(btrim(t), 2, length(btrim(t)) - 2), '\"\"', '\"') ELSE btrim(t) END)"
     )
 
 
-def raw_fields(text: Column, header_count: Column) -> tuple[Column, Column]:
+def raw_fields(text: str, header_count: str) -> tuple[Column, Column]:
     """Raw dialect: ``(fields, n_fields)``; surplus pieces join the last field."""
-    pattern = F.col(P_SPLIT)
-    pieces = F.split(text, pattern, F.lit(-1))
-    limit = F.when(header_count > 0, header_count).otherwise(F.lit(-1))
-    joined = F.split(text, pattern, limit)
-    fields = F.transform(joined, lambda x: F.nullif(x, F.lit("")))
-    return fields, F.size(pieces)
-
-
-def _unescape(field: Column) -> Column:
-    pieces = F.regexp_extract_all(field, F.lit("(?s)\\\\.|[^\\\\]+"), F.lit(0))
-    decoded = F.transform(
-        pieces,
-        lambda p: F.when(~p.startswith("\\"), p)
-        .when(p == "\\n", F.lit("\n"))
-        .when(p == "\\t", F.lit("\t"))
-        .when(p == "\\0", F.lit("\u0000"))
-        .otherwise(F.substring(p, 2, 1)),
-    )
-    return F.array_join(decoded, "")
+    limit = f"CASE WHEN {header_count} > 0 THEN {header_count} ELSE -1 END"
+    fields = F.expr(f"transform(split({text}, {P_SPLIT}, {limit}), x -> nullif(x, ''))")
+    return fields, F.expr(f"size(split({text}, {P_SPLIT}, -1))")
 
 
-def ends_with_lone_backslash(text: Column) -> Column:
-    """An odd run of backslashes at the end: the last one escapes nothing."""
-    return text.rlike("(?s)(?<!\\\\)(?:\\\\\\\\)*\\\\\\z")
+_UNESCAPE = (
+    "array_join(transform(regexp_extract_all({f}, r'(?s)\\\\.|[^\\\\]+', 0), p -> CASE "
+    "WHEN NOT startswith(p, r'\\') THEN p WHEN p = r'\\n' THEN char(10) WHEN p = r'\\t' THEN char(9) "
+    "WHEN p = r'\\0' THEN char(0) ELSE substring(p, 2, 1) END), '')"
+)
+LONE_BACKSLASH = r"""r'(?s)(?<!\\)(?:\\\\)*\\\z'"""
 
 
-def escaped_fields(text: Column, d: Column) -> tuple[Column, Column]:
-    """Escaped dialect: ``(fields, n_fields)``; both NULL for a bad record."""
-    toks = F.regexp_extract_all(F.concat(d, text), F.col(P_ESCAPED), F.lit(1))
-    fields = F.transform(
-        toks,
-        lambda t: F.when(t == "\\N", F.lit(None).cast("string"))
-        .when(F.instr(t, "\\") > 0, _unescape(t))
-        .otherwise(t),
+def escaped_fields(text: str, d: str = "delimiter") -> tuple[Column, Column]:
+    """Escaped dialect: ``(fields, n_fields)``; both NULL for a line ending in a lone backslash."""
+    toks = f"regexp_extract_all(concat({d}, {text}), {P_ESCAPED}, 1)"
+    values = (
+        f"transform({toks}, t -> CASE WHEN t = r'\\N' THEN CAST(NULL AS STRING) "
+        f"WHEN instr(t, r'\\') > 0 THEN {_UNESCAPE.format(f='t')} ELSE t END)"
     )
-    bad = ends_with_lone_backslash(text)
+    bad = f"{text} RLIKE {LONE_BACKSLASH}"
     return (
-        F.when(bad, F.lit(None).cast("array<string>")).otherwise(fields),
-        F.when(bad, F.lit(None).cast("int")).otherwise(F.size(toks)),
+        F.expr(f"CASE WHEN {bad} THEN CAST(NULL AS ARRAY<STRING>) ELSE {values} END"),
+        F.expr(f"CASE WHEN {bad} THEN CAST(NULL AS INT) ELSE size({toks}) END"),
     )

@@ -15,10 +15,8 @@ BROADCAST_MAX_ROWS = 500_000
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
-    Meant for derived metadata (task lists, read specs): the frame is cached and
-    counted once, so the join that follows reuses the rows instead of
-    recomputing them, and the planner sees the exact size.
+    Meant for derived metadata (task lists, read specs) that is cheap to count,
+    typically read from a checkpoint.  The count is bounded by ``limit``.
     """
-    cached = df.cache()
-    n = cached.count()
-    return F.broadcast(cached) if n <= max_rows else cached
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -432,3 +432,72 @@ def audit_events_table(t: LoaderTables) -> DataFrame:
         "duration_seconds",
         "detalles_json",
     )
+
+
+# Audit lines as events in DuckDB: copies dropped, JSON objects with a text evento.
+_EVENTS_CTE = r"""
+WITH l AS (SELECT DISTINCT log_path, line_no, line FROM audit_lines),
+j AS (SELECT log_path, line_no, line, try_cast(line AS JSON) AS j FROM l),
+ev AS (
+  SELECT log_path, line_no, line,
+         try_cast(j ->> '$.timestamp' AS TIMESTAMP) AS event_time,
+         j ->> '$.evento' AS evento,
+         j ->> '$.detalles.execution_id' AS execution_id,
+         j ->> '$.detalles.file' AS file,
+         j ->> '$.detalles.path' AS path,
+         j ->> '$.detalles.schema' AS schema,
+         j ->> '$.detalles.destination_table' AS destination_table,
+         j ->> '$.detalles.error' AS error,
+         j ->> '$.detalles.message' AS message,
+         j ->> '$.detalles.status' AS status,
+         try_cast(j ->> '$.detalles.rows_inserted' AS BIGINT) AS rows_inserted,
+         try_cast(j ->> '$.detalles.duration_seconds' AS DOUBLE) AS duration_seconds
+  FROM j
+  WHERE j IS NOT NULL AND json_type(j) = 'OBJECT' AND json_type(j, '$.evento') = 'VARCHAR'
+),
+u AS (
+  SELECT * FROM ev
+  QUALIFY row_number() OVER (PARTITION BY line ORDER BY log_path, line_no) = 1
+)
+"""
+
+# DuckDB statements of the audit analytics, for tests.
+RUN_EVENT_COUNTS_SQL = _EVENTS_CTE + r"""
+SELECT execution_id, evento, count(*) AS lines, count(DISTINCT line) AS distinct_lines
+FROM ev WHERE execution_id IS NOT NULL GROUP BY execution_id, evento
+"""
+
+ERROR_BREAKDOWN_SQL = _EVENTS_CTE + r"""
+SELECT evento, coalesce(error, message, status) AS error, count(*) AS events,
+       count(DISTINCT execution_id) AS runs, count(DISTINCT coalesce(file, path)) AS files
+FROM u
+WHERE evento IN ('file_error', 'table_creation_error', 'process_failed', 'analysis_error', 'file_not_found')
+GROUP BY 1, 2
+"""
+
+LOAD_THROUGHPUT_SQL = _EVENTS_CTE + r"""
+SELECT schema, destination_table, count(*) AS loads, sum(rows_inserted) AS rows,
+       sum(duration_seconds) AS seconds,
+       CASE WHEN sum(duration_seconds) > 0 THEN sum(rows_inserted) / sum(duration_seconds) END AS rows_per_second
+FROM u WHERE evento = 'file_success'
+GROUP BY schema, destination_table
+"""
+
+DAILY_LOAD_VOLUME_SQL = _EVENTS_CTE + r"""
+SELECT CAST(event_time AS DATE) AS day, destination_table, count(*) AS loads,
+       sum(rows_inserted) AS rows, count(DISTINCT execution_id) AS runs
+FROM u WHERE evento = 'file_success'
+GROUP BY 1, 2
+"""
+
+LATEST_LOG_SQL = r"""
+WITH l AS (SELECT DISTINCT log_path, line_no, line FROM audit_lines),
+c AS (
+  SELECT log_path, count(*) AS lines,
+         regexp_extract(log_path, '^(.*)/[^/]*$', 1) AS folder,
+         regexp_extract(log_path, '[^/]*$', 0) AS name
+  FROM l GROUP BY log_path
+)
+SELECT folder, log_path, lines FROM c
+QUALIFY row_number() OVER (PARTITION BY folder ORDER BY name DESC) = 1
+"""

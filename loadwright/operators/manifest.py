@@ -185,3 +185,52 @@ def manifest_conflicts(t: LoaderTables) -> DataFrame:
         F.col("_carry.prev_id").alias("other_task_id"),
     )
     return repeated.unionByName(wipes).unionByName(mixed)
+
+
+# DuckDB statement of resolve_manifest, for tests.
+RESOLVE_MANIFEST_SQL = r"""
+WITH j AS (
+  SELECT k.*, m.target_name, m.base_dir, m.default_schema AS m_schema, m.default_delimiter,
+         m.default_create_table, m.default_truncate, m.default_active,
+         g.db_engine, g.default_schema AS g_schema, g.bulk_path_host, g.bulk_path_container,
+         CASE WHEN starts_with(replace(k.file, '\', '/'), './') THEN substr(replace(k.file, '\', '/'), 3)
+              ELSE replace(k.file, '\', '/') END AS p
+  FROM load_tasks k
+  LEFT JOIN manifests m ON m.manifest_id = k.manifest_id
+  LEFT JOIN load_targets g ON g.target_name = m.target_name
+), r AS (
+  SELECT *,
+    CASE WHEN file IS NULL OR file = '' THEN NULL
+         WHEN starts_with(p, '/') OR base_dir IS NULL THEN p
+         ELSE rtrim(base_dir, '/') || '/' || p END AS path,
+    rtrim(bulk_path_host, '/') AS host, rtrim(bulk_path_container, '/') AS cont
+  FROM j
+  WHERE coalesce(active, default_active, false)
+)
+SELECT task_id, manifest_id, task_order, target_name, path,
+  CASE WHEN host IS NOT NULL AND cont IS NOT NULL AND host <> ''
+            AND (path = host OR starts_with(path, host || '/'))
+       THEN cont || substr(path, length(host) + 1) ELSE path END AS server_path,
+  coalesce(delimiter, default_delimiter, ';') AS delimiter,
+  coalesce(encoding, 'utf8') AS encoding,
+  table_destination,
+  CASE WHEN g_schema IS NOT NULL THEN g_schema ELSE coalesce(schema, m_schema, '') END AS schema,
+  coalesce(crear_tabla_si_no_existe, default_create_table, true) AS create_table,
+  coalesce(truncate_before_load, default_truncate, false) AS truncate,
+  CASE WHEN lower(db_engine) = 'postgres' THEN 'quoted'
+       WHEN lower(db_engine) = 'sqlserver' THEN 'raw'
+       WHEN lower(db_engine) IN ('mariadb', 'mysql', 'mysql8') THEN 'escaped' END AS dialect
+FROM r
+"""
+
+# DuckDB statement of active_files, for tests.
+ACTIVE_FILES_SQL = r"""
+SELECT m.manifest_id,
+       count(k.task_id) AS cantidad,
+       coalesce(list(regexp_replace(coalesce(k.file, ''), '^.*[/\\]', '') ORDER BY k.task_order)
+                FILTER (WHERE k.task_id IS NOT NULL), []) AS archivos
+FROM manifests m
+LEFT JOIN load_tasks k
+  ON k.manifest_id = m.manifest_id AND coalesce(k.active, m.default_active, false)
+GROUP BY m.manifest_id
+"""

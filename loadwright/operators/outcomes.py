@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwright.operators.manifest import dialect_of
-from loadwright.operators.targets import check_targets
 from loadwright.sources import landing
 from loadwright.sources.dialects import task_records
 from loadwright.sources.landing import checked_tasks
@@ -87,23 +86,7 @@ def task_checks(t: LoaderTables) -> DataFrame:
     """Every active task of a known engine with all check inputs and its table's creator."""
 
     def build() -> DataFrame:
-        tasks = checked_tasks(t).where(F.col("dialect").isNotNull())
-        heads = landing.file_headers(t).select(
-            "task_id", "columns_name", "columns_count", "has_duplicates", "has_blank"
-        )
-        existing = t.target_tables.select(
-            "target_name",
-            F.col("schema_name").alias("schema"),
-            F.col("table_name").alias("table_destination"),
-            F.col("column_names").alias("_old_columns"),
-            F.col("row_count").alias("_old_rows"),
-        )
-        j = (
-            tasks.join(check_targets(t), "task_id", "left")
-            .join(heads, "task_id", "left")
-            .join(existing, TABLE_KEY, "left")
-            .join(record_stats(t), "task_id", "left")
-        )
+        j = checked_tasks(t).where(F.col("dialect").isNotNull()).join(record_stats(t), "task_id", "left")
         has_table_name = F.col("table_destination").isNotNull() & (F.col("table_destination") != "")
         header_ok = (F.col("status") == "ok") & F.col("columns_name").isNotNull()
         can_create = (
@@ -115,7 +98,9 @@ def task_checks(t: LoaderTables) -> DataFrame:
             & ~F.col("has_blank")
             & ~F.col("has_duplicates")
         )
-        j = j.withColumn("_can_create", can_create)
+        j = j.withColumn("_can_create", can_create).withColumnsRenamed(
+            {"old_columns": "_old_columns", "old_rows": "_old_rows"}
+        )
         creators = (
             j.where("_can_create")
             .groupBy(*TABLE_KEY)
@@ -170,7 +155,6 @@ def task_outcomes(t: LoaderTables) -> DataFrame:
             "file_id",
             "dialect",
             "delimiter",
-            "enc",
             status.alias("status"),
             error.alias("error"),
             F.when(error.isNull(), F.col("records")).otherwise(F.lit(0)).cast("long").alias("rows_inserted"),
@@ -334,3 +318,53 @@ def load_jdbc_summary(t: LoaderTables) -> DataFrame:
             "rows_written"
         ),
     )
+
+
+# What a text value must look like to load into a typed column; anything else
+# is a failed cast.  Values are trimmed first; NULL never fails.
+_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_TIME = r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?"
+CAST_RULES = {
+    "integer": f"v RLIKE r'^[+-]?[0-9]+$' AND try_cast(v AS INT) IS NOT NULL",
+    "numeric(12,2)": "v RLIKE r'^[+-]?[0-9]{1,10}(\\.[0-9]+)?$'",
+    "date": f"v RLIKE r'^{_DATE}$' AND try_to_date(v, 'yyyy-MM-dd') IS NOT NULL",
+    "timestamp": f"v RLIKE r'^{_DATE}([ T]{_TIME})?$' AND try_to_date(substring(v, 1, 10), 'yyyy-MM-dd') IS NOT NULL",
+}
+TEXT_TYPES = ("varchar(255)", "text")
+
+
+def typed_load_casts(t: LoaderTables) -> DataFrame:
+    """For existing typed tables: per column, non-NULL values and values that fail the cast."""
+    stats = record_stats(t).where(F.col("rejected") == 0).select("task_id")
+    tasks = checked_tasks(t).where(F.col("table_exists")).select("task_id", F.col("old_columns"), "target_name", "schema", "table_destination")
+    types = t.target_tables.select(
+        "target_name",
+        F.col("schema_name").alias("schema"),
+        F.col("table_name").alias("table_destination"),
+        "column_types",
+    )
+    tasks = tasks.join(types, TABLE_KEY).join(stats, "task_id", "left_semi")
+    cols = tasks.select("task_id", F.posexplode("column_types").alias("pos0", "column_type")).where(
+        ~F.lower(F.regexp_replace("column_type", r"\s+", "")).isin(*TEXT_TYPES)
+    )
+    recs = ok_task_records(t).select("task_id", "fields").join(cols.select("task_id").distinct(), "task_id", "left_semi")
+    values = recs.join(cols, "task_id").select(
+        "task_id", "pos0", "column_type", F.btrim(F.get(F.col("fields"), F.col("pos0"))).alias("v")
+    )
+    kind = F.lower(F.regexp_replace("column_type", r"\s+", ""))
+    fits = F.lit(None).cast("boolean")
+    rule = None
+    for name, expr in CAST_RULES.items():
+        rule = (F.when(kind == name, F.expr(expr)) if rule is None else rule.when(kind == name, F.expr(expr)))
+    fits = rule.otherwise(F.lit(True))
+    per = values.where(F.col("v").isNotNull()).groupBy("task_id", "pos0", "column_type").agg(
+        F.count(F.lit(1)).alias("non_null"), F.count_if(~fits).alias("failures")
+    )
+    out = cols.join(per, ["task_id", "pos0", "column_type"], "left")
+    return out.select(
+        "task_id",
+        (F.col("pos0") + 1).cast("int").alias("position"),
+        "column_type",
+        F.coalesce("non_null", F.lit(0)).cast("long").alias("non_null"),
+        F.coalesce("failures", F.lit(0)).cast("long").alias("failures"),
+    )

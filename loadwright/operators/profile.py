@@ -36,10 +36,9 @@ def file_profile(t: LoaderTables) -> DataFrame:
 
     def build() -> DataFrame:
         f = task_files(t, with_lines=True)
-        heads = landing.file_headers(t).select("task_id", "columns_name", "columns_count", "header_line")
         rows = file_row_counts(t)
         enc = landing.detect_encoding(t).select("file_id", F.col("encoding").alias("_guess"))
-        j = f.join(heads, "task_id", "left").join(rows, "task_id", "left").join(enc, "file_id", "left")
+        j = f.join(rows, "task_id", "left").join(enc, "file_id", "left")
         exists = F.col("file_id").isNotNull()
         name = paths.base_name(F.col("path"))
         ext = paths.extension(F.col("path"))

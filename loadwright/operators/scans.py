@@ -47,9 +47,7 @@ def scan_csv_lossy(t: LoaderTables) -> DataFrame:
     """
     tasks = task_files(t).where(paths.extension(F.col("path")).isin(*ACCEPTED_EXTENSIONS))
     kind = text.encoding_kind(F.col("encoding"))
-    tasks = tasks.withColumn(
-        "encoding", F.when(kind.isin(text.LATIN1, text.CP1252), F.col("encoding")).otherwise(F.lit("utf8"))
-    )
+    tasks = tasks.withColumn("enc", F.when(kind.isin(text.LATIN1, text.CP1252), kind).otherwise(F.lit(text.UTF8)))
     specs = read_specs(t, tasks, F.lit("lossy"))
     lines = spec_lines(t, specs)
     out = lines.join(specs, SPEC_KEYS, "inner")

@@ -16,7 +16,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.maxPlanStringLength": "200000",
+    "spark.sql.maxPlanStringLength": "8192",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 

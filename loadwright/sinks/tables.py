@@ -1,0 +1,104 @@
+"""Target tables in the Spark catalog, one database per (target, schema).
+
+Tables the loader creates have one ``VARCHAR(255)`` column per header name, as
+the bulk statements' databases would.  Loads bind by position
+(``DataFrameWriter.insertInto``), so renamed or reordered headers load without
+complaint, exactly as a positional bulk load does.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Declared column types of existing tables and the Spark types that hold them.
+TYPE_MAP = {
+    "varchar(255)": "VARCHAR(255)",
+    "text": "STRING",
+    "integer": "INT",
+    "numeric(12,2)": "DECIMAL(12,2)",
+    "date": "DATE",
+    "timestamp": "TIMESTAMP_NTZ",
+}
+
+LINEAGE_COLUMNS = [
+    ("_execution_id", "STRING"),
+    ("_source_file", "STRING"),
+    ("_load_timestamp", "TIMESTAMP_NTZ"),
+]
+
+
+def quote_ident(name: str) -> str:
+    """Backtick-quote an identifier; backticks inside are doubled."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def spark_type(declared: str) -> str:
+    key = re.sub(r"\s+", "", (declared or "").lower())
+    return TYPE_MAP.get(key, "STRING")
+
+
+class CatalogStore:
+    """Target tables as Parquet tables under ``root`` registered in the session catalog."""
+
+    def __init__(self, spark: SparkSession, root: str, prefix: str = "lw") -> None:
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.prefix = prefix
+
+    def database(self, target: str, schema: str) -> str:
+        raw = f"{self.prefix}_{target}_{schema or 'default'}"
+        return re.sub(r"[^0-9a-zA-Z_]", "_", raw).lower()
+
+    def name(self, target: str, schema: str, table: str) -> str:
+        return f"{quote_ident(self.database(target, schema))}.{quote_ident(table)}"
+
+    def location(self, target: str, schema: str, table: str) -> str:
+        safe = re.sub(r"[^0-9a-zA-Z_.-]", "_", table)
+        return f"{self.root}/{self.database(target, schema)}/{safe}-{abs(hash(table)) % 10**8}"
+
+    def exists(self, target: str, schema: str, table: str) -> bool:
+        return self.spark.catalog.tableExists(f"{self.database(target, schema)}.{table}")
+
+    def create(
+        self,
+        target: str,
+        schema: str,
+        table: str,
+        columns: Sequence[str],
+        types: Sequence[str] | None = None,
+        lineage: bool = False,
+    ) -> None:
+        """CREATE TABLE IF NOT EXISTS with the given columns (VARCHAR(255) by default)."""
+        types = list(types) if types is not None else ["varchar(255)"] * len(columns)
+        cols = [f"{quote_ident(c)} {spark_type(ty)}" for c, ty in zip(columns, types)]
+        if lineage:
+            cols += [f"{quote_ident(c)} {ty}" for c, ty in LINEAGE_COLUMNS]
+        db = self.database(target, schema)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_ident(db)}")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name(target, schema, table)} ({', '.join(cols)}) "
+            f"USING parquet LOCATION '{self.location(target, schema, table)}'"
+        )
+
+    def column_types(self, target: str, schema: str, table: str) -> list[str]:
+        return [f.dataType.simpleString() for f in self.spark.table(self.name(target, schema, table)).schema]
+
+    def insert(self, target: str, schema: str, table: str, rows: DataFrame, overwrite: bool) -> None:
+        """Insert ``rows`` by position; values are cast to the column types (NULL if they do not fit)."""
+        tbl = self.spark.table(self.name(target, schema, table))
+        cols = []
+        for field, src in zip(tbl.schema.fields, rows.columns):
+            c = F.col(src)
+            if field.dataType.simpleString() not in ("string",) and not field.dataType.simpleString().startswith(
+                "varchar"
+            ):
+                c = F.btrim(c).try_cast(field.dataType)
+            cols.append(c.alias(field.name))
+        rows.select(*cols).write.insertInto(self.name(target, schema, table), overwrite=overwrite)
+
+    def count(self, target: str, schema: str, table: str) -> int:
+        return self.spark.table(self.name(target, schema, table)).count()

@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.functions import csv, text
-from loadwright.functions.joins import broadcast_if_small
 from loadwright.functions.ordered import with_last_marked, with_quote_states
-from loadwright.sources.landing import SPEC_KEYS, header_lines, read_specs, spec_lines
+from loadwright.sources.landing import SPEC_KEYS, header_lines, per_task_broadcast, read_specs, spec_lines
 from loadwright.sources.tables import LoaderTables
 
 RECORD_COLUMNS = [
@@ -31,13 +30,13 @@ def spec_headers(t: LoaderTables, specs: DataFrame) -> DataFrame:
     """Header field count per spec (quote-aware, as for the header names)."""
     distinct = csv.with_patterns(specs.select(*SPEC_KEYS).distinct())
     j = distinct.join(header_lines(t), "file_id", "inner")
-    line = text.drop_final_cr(text.decode(text.strip_bom(F.col("raw"), F.lit(0)), F.col("enc")))
-    return j.select(*SPEC_KEYS, F.size(csv.header_names(line, F.col("delimiter"))).alias("header_count"))
+    line = text.drop_final_cr_sql(text.decode_sql(text.strip_bom_sql("raw", "0"), "enc"))
+    return j.select(*SPEC_KEYS, F.expr(f"size({csv.header_names_sql(f'({line})', 'delimiter')})").alias("header_count"))
 
 
 def quoted_records(t: LoaderTables, specs: DataFrame) -> DataFrame:
     lines = spec_lines(t, specs.where(F.col("dialect") == csv.QUOTED))
-    out0, out1 = csv.quote_transition(F.col("text"), F.col("delimiter"))
+    out0, out1 = csv.quote_transition("text", "delimiter")
     lines = with_quote_states(lines.withColumn("out0", out0).withColumn("out1", out1), SPEC_KEYS)
     # A blank line outside quotes is no record; inside quotes it is part of a value.
     lines = lines.where(F.col("state_in") | ~text.is_blank(F.col("text"))).drop(
@@ -77,8 +76,8 @@ def quoted_records(t: LoaderTables, specs: DataFrame) -> DataFrame:
         F.element_at("_ls", -1)["state_out"].alias("unclosed"),
     )
     recs = single.unionByName(multi)
-    body = text.drop_final_cr(F.col("raw_text"))
-    fields = csv.quoted_field_values(csv.quoted_tokens(body, F.col("delimiter")))
+    recs = recs.withColumn("_body", F.expr(text.drop_final_cr_sql("raw_text")))
+    fields = csv.quoted_fields("_body", "delimiter")
     return recs.select(
         *SPEC_KEYS,
         "first_line_no",
@@ -98,11 +97,14 @@ def _line_records(t: LoaderTables, specs: DataFrame, dialect: str) -> DataFrame:
         (F.col("line_no") != 0) & ~text.is_blank(F.col("text"))
     )
     if dialect == csv.RAW:
-        heads = broadcast_if_small(spec_headers(t, specs.where(F.col("dialect") == dialect)))
+        heads = per_task_broadcast(t, spec_headers(t, specs.where(F.col("dialect") == dialect)))
         lines = lines.join(heads, SPEC_KEYS, "left")
-        fields, n = csv.raw_fields(text.drop_final_cr(F.col("text")), F.coalesce("header_count", F.lit(0)))
+        lines = lines.withColumn("_t", F.expr(text.drop_final_cr_sql("text"))).withColumn(
+            "header_count", F.coalesce("header_count", F.lit(0))
+        )
+        fields, n = csv.raw_fields("_t", "header_count")
     else:
-        fields, n = csv.escaped_fields(F.col("text"), F.col("delimiter"))
+        fields, n = csv.escaped_fields("text", "delimiter")
     return lines.select(
         *SPEC_KEYS,
         F.col("line_no").alias("first_line_no"),
@@ -139,6 +141,6 @@ def task_records(t: LoaderTables, tasks: DataFrame, dialect: str | None = None)
     ``dialect`` forces one dialect for all tasks instead of each target's own.
     """
     forced = F.lit(dialect) if dialect else None
-    specs = broadcast_if_small(read_specs(t, tasks, forced))
+    specs = per_task_broadcast(t, read_specs(t, tasks, forced))
     recs = spec_records(t, specs, (dialect,) if dialect else None).where(~F.col("is_header"))
     return recs.join(specs, SPEC_KEYS, "inner")
