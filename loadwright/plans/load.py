@@ -89,6 +89,13 @@ def _table_id() -> Column:
     return F.xxhash64(*[F.col(c) for c in TABLE_KEY])
 
 
+def parse_once(t: LoaderTables, path: str) -> None:
+    """Parse every checkable task's records once, write them to ``path``, and make
+    the checks and outcomes of ``t`` read the written records from then on."""
+    ok_task_records(t).write.mode("overwrite").partitionBy("task_id").parquet(path)
+    t.override("ok_task_records", t.spark.read.parquet(path))
+
+
 def stage_records(t: LoaderTables, outcomes: DataFrame, ids: DataFrame, path: str, started: datetime) -> DataFrame:
     """Write the records of successful tasks to ``path`` and return the staged frame."""
     ok = _with_effective(outcomes.where(F.col("status") == "success"))
@@ -281,6 +288,7 @@ def run_load(
     started = datetime.now()
     run_id = uuid.uuid4().hex
     ids = execution_ids(t, run_id)
+    parse_once(t, f"{work_dir}/parsed")
     outcomes = task_outcomes(t)
     if manifest_ids is not None:
         outcomes = outcomes.where(F.col("manifest_id").isin(*manifest_ids))

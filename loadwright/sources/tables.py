@@ -62,6 +62,10 @@ class LoaderTables:
             self._memo[key] = build()
         return self._memo[key]
 
+    def override(self, key: str, value: Any) -> None:
+        """Replace a derived frame (for example with its materialised copy)."""
+        self._memo[key] = value
+
     @property
     def load_targets(self) -> DataFrame:
         return self.memo("load_targets", lambda: self.table("load_targets"))
