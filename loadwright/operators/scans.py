@@ -54,14 +54,22 @@ def scan_csv_lossy(t: LoaderTables) -> DataFrame:
     return out.select("task_id", "line_no", "text", F.col("valid_utf8"))
 
 
+def quoted_task_records(t: LoaderTables) -> DataFrame:
+    """Records of every active task's readable file in the quoted dialect."""
+    return t.memo("quoted_task_records", lambda: task_records(t, task_files(t), csv.QUOTED))
+
+
 def file_row_counts(t: LoaderTables) -> DataFrame:
     """Data records per task, header excluded; 0 when nothing readable."""
-    tasks = task_files(t)
-    recs = task_records(t, tasks, csv.QUOTED)
-    counts = recs.groupBy("task_id").agg(F.count(F.lit(1)).alias("rows_count"))
-    return tasks.select("task_id").join(counts, "task_id", "left").select(
-        "task_id", F.coalesce("rows_count", F.lit(0)).cast("long").alias("rows_count")
-    )
+
+    def build() -> DataFrame:
+        tasks = task_files(t)
+        counts = quoted_task_records(t).groupBy("task_id").agg(F.count(F.lit(1)).alias("rows_count"))
+        return tasks.select("task_id").join(counts, "task_id", "left").select(
+            "task_id", F.coalesce("rows_count", F.lit(0)).cast("long").alias("rows_count")
+        )
+
+    return t.memo("file_row_counts", build)
 
 
 def multiline_records(t: LoaderTables) -> DataFrame:

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -29,7 +30,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadwright.operators.manifest import dialect_of
+from loadwright.functions import csv
 from loadwright.operators.outcomes import TABLE_KEY, ok_task_records, task_outcomes
+from loadwright.sources.dialects import spec_records
+from loadwright.sources.landing import (
+    SPEC_KEYS,
+    checked_tasks,
+    file_headers,
+    per_task_broadcast,
+    read_specs,
+    task_files,
+)
 from loadwright.operators.profile import PROFILE_COLUMNS, column_detail, file_profile
 from loadwright.sinks.audit_log import event, write_events
 from loadwright.sinks.export import write_csv
@@ -37,6 +48,8 @@ from loadwright.sinks.tables import CatalogStore
 from loadwright.sources.tables import LoaderTables
 
 OUTCOME_COLUMNS = ["manifest_id", "task_id", "task_order", "status", "error", "rows_inserted"]
+# Table inserts submitted at once (each is its own Spark job).
+INSERT_THREADS = 8
 
 
 def uuid_text(seed: Column) -> Column:
@@ -90,10 +103,26 @@ def _table_id() -> Column:
 
 
 def parse_once(t: LoaderTables, path: str) -> None:
-    """Parse every checkable task's records once, write them to ``path``, and make
-    the checks and outcomes of ``t`` read the written records from then on."""
-    ok_task_records(t).write.mode("overwrite").partitionBy("task_id").parquet(path)
-    t.override("ok_task_records", t.spark.read.parquet(path))
+    """Parse every file once for both uses, write the records to ``path``, and make
+    ``t`` read them from there.
+
+    The load reads each task's file in its target's dialect; the profile counts
+    records in the quoted dialect.  The read specs of both are parsed in one
+    job (a file read the same way by both is parsed once), and the checks,
+    outcomes, loads and profile of ``t`` then read the written records.
+    """
+    load_tasks = checked_tasks(t).where(F.col("status") == "ok")
+    load_specs = read_specs(t, load_tasks)
+    profile_specs = read_specs(t, task_files(t), F.lit(csv.QUOTED))
+    specs = per_task_broadcast(t, load_specs.unionByName(profile_specs).select(*SPEC_KEYS).distinct())
+    spec_records(t, specs).where(~F.col("is_header")).write.mode("overwrite").partitionBy("dialect").parquet(path)
+    recs = t.spark.read.parquet(path)
+    heads = file_headers(t).select("task_id", F.col("columns_count").alias("header_count"))
+    t.override(
+        "ok_task_records",
+        recs.join(per_task_broadcast(t, load_specs), SPEC_KEYS).join(heads, "task_id", "left"),
+    )
+    t.override("quoted_task_records", recs.join(per_task_broadcast(t, profile_specs), SPEC_KEYS))
 
 
 def stage_records(t: LoaderTables, outcomes: DataFrame, ids: DataFrame, path: str, started: datetime) -> DataFrame:
@@ -122,8 +151,8 @@ def load_tables(
         .groupBy(*TABLE_KEY)
         .agg(F.max("replace").alias("replace"), F.first(_table_id()).alias("table_id"))
     )
-    seconds: dict[tuple, float] = {}
-    for row in touched.toLocalIterator():
+
+    def insert(row) -> tuple[tuple, float]:
         key = (row.target_name, row.schema, row.table_destination)
         t0 = time.time()
         width = len(store.column_types(*key)) - (3 if lineage else 0)
@@ -138,8 +167,12 @@ def load_tables(
                 F.col("load_time").alias("_load_timestamp"),
             ]
         store.insert(*key, rows.select(*cols), overwrite=bool(row.replace))
-        seconds[key] = round(time.time() - t0, 3)
-    return seconds
+        return key, round(time.time() - t0, 3)
+
+    # One insert job per table; tables are independent, so the jobs run
+    # concurrently and the cluster schedules their tasks together.
+    with ThreadPoolExecutor(max_workers=INSERT_THREADS) as pool:
+        return dict(pool.map(insert, touched.collect()))
 
 
 def _durations(spark: SparkSession, seconds: dict[tuple, float]) -> DataFrame:
@@ -306,6 +339,8 @@ def run_load(
     profile = file_profile(t)
     if manifest_ids is not None:
         profile = profile.where(F.col("manifest_id").isin(*manifest_ids))
+    profile.write.mode("overwrite").parquet(f"{work_dir}/profile_table")
+    profile = spark.read.parquet(f"{work_dir}/profile_table")
     detail = column_detail(t).join(profile.select("task_id"), "task_id", "left_semi")
     export_profile_files(profile, detail, f"{work_dir}/export")
 

@@ -36,6 +36,25 @@ def quote_ident(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def physical_columns(names: Sequence[str]) -> list[str]:
+    """Column names a catalog table can hold: unique ignoring case, never empty.
+
+    Loads bind by position, so a repeated or blank header name only changes
+    the stored name (``name_2``, ``col_3``), never where values go.
+    """
+    seen: set[str] = set()
+    out = []
+    for i, raw in enumerate(names, start=1):
+        base = raw if raw else f"col_{i}"
+        name, k = base, 1
+        while name.lower() in seen:
+            k += 1
+            name = f"{base}_{k}"
+        seen.add(name.lower())
+        out.append(name)
+    return out
+
+
 def spark_type(declared: str) -> str:
     key = re.sub(r"\s+", "", (declared or "").lower())
     return TYPE_MAP.get(key, "STRING")
@@ -74,7 +93,7 @@ class CatalogStore:
     ) -> None:
         """CREATE TABLE IF NOT EXISTS with the given columns (VARCHAR(255) by default)."""
         types = list(types) if types is not None else ["varchar(255)"] * len(columns)
-        cols = [f"{quote_ident(c)} {spark_type(ty)}" for c, ty in zip(columns, types)]
+        cols = [f"{quote_ident(c)} {spark_type(ty)}" for c, ty in zip(physical_columns(columns), types)]
         if lineage:
             cols += [f"{quote_ident(c)} {ty}" for c, ty in LINEAGE_COLUMNS]
         db = self.database(target, schema)

@@ -100,9 +100,9 @@ def detect_encoding(t: LoaderTables, only_files: DataFrame | None = None) -> Dat
         ).select("file_id", "path")
         if only_files is not None:
             files = files.join(only_files.select("file_id").distinct(), "file_id", "left_semi")
-        lines = t.lines.join(files.select("file_id"), "file_id", "left_semi").withColumn(
-            "_n", F.octet_length("raw")
-        )
+        lines = (t.lines_of(files) if only_files is not None else t.lines).join(
+            files.select("file_id"), "file_id", "left_semi"
+        ).withColumn("_n", F.octet_length("raw"))
         sample = with_byte_offsets(lines, ["file_id"], "_n", limit=SAMPLE_BYTES)
         room = F.lit(SAMPLE_BYTES) - F.col("start_offset")
         cut = F.col("_n") > room

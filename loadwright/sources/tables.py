@@ -110,6 +110,14 @@ class LoaderTables:
 
         return self.memo("lines", build)
 
+    def lines_of(self, files: DataFrame) -> DataFrame:
+        """Like ``lines`` but only for the files in ``files`` (a frame with file_id),
+        selected before the shuffle so other files are never moved."""
+        raw = self.table("landing_lines").select("file_id", "line_no", "raw")
+        raw = raw.join(files.select("file_id").distinct(), "file_id", "left_semi")
+        chunked = raw.withColumn("chunk", F.floor(F.col("line_no") / F.lit(self.chunk_lines)).cast("long"))
+        return chunked.repartition("file_id", "chunk").distinct()
+
 
 def read_tables(spark: SparkSession, folder: str, **kwargs: Any) -> LoaderTables:
     return LoaderTables(spark, folder, **kwargs)
