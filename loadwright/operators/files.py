@@ -9,6 +9,7 @@ from loadwright.functions import csv, paths, text
 from loadwright.functions.ordered import with_byte_offsets
 from loadwright.sources import landing
 from loadwright.sources.landing import SAMPLE_BYTES, checked_tasks, file_facts, task_files
+from loadwright.operators.manifest import _EXT, RESOLVED_TASKS_SQL
 from loadwright.sources.tables import LoaderTables
 
 MB = 1_048_576
@@ -195,3 +196,33 @@ def approx_row_estimate(t: LoaderTables) -> DataFrame:
         F.col("prefix_bytes").cast("long"),
         est.cast("long").alias("estimate"),
     )
+
+
+# DuckDB statements of the path check and file stats, for tests.
+CHECK_PATHS_SQL = f"""
+WITH r AS (SELECT * FROM ({RESOLVED_TASKS_SQL}) WHERE active)
+SELECT r.task_id, r.path, f.file_id,
+  CASE WHEN r.path IS NULL OR f.file_id IS NULL THEN 'missing'
+       WHEN f.is_dir THEN 'not_a_file'
+       WHEN coalesce({_EXT.format(p="r.path")} NOT IN ('.csv', '.txt'), true) THEN 'bad_extension'
+       WHEN NOT f.readable OR starts_with(regexp_extract(r.path, '[^/]*$'), '_') THEN 'unreadable'
+       ELSE 'ok' END AS status
+FROM r LEFT JOIN landing_files f ON f.path = r.path
+"""
+
+FILE_STATS_SQL = f"""
+WITH r AS ({RESOLVED_TASKS_SQL}),
+l AS (SELECT file_id, count(*) AS n, sum(octet_length(raw)) AS b
+      FROM (SELECT DISTINCT file_id, line_no, raw FROM landing_lines) GROUP BY file_id),
+s AS (
+  SELECT r.task_id, r.path, f.file_id, f.is_dir, f.modified_at,
+         CASE WHEN f.file_id IS NOT NULL AND NOT f.is_dir
+              THEN coalesce(l.b + l.n - 1 + CASE WHEN f.final_newline THEN 1 ELSE 0 END, 0) END AS size_bytes
+  FROM r LEFT JOIN landing_files f ON f.path = r.path LEFT JOIN l ON l.file_id = f.file_id
+)
+SELECT task_id, path, file_id IS NOT NULL AS exists, (file_id IS NOT NULL AND NOT is_dir) AS is_file,
+       regexp_extract(path, '[^/]*$') AS file_name, {_EXT.format(p="path")} AS extension,
+       size_bytes, round_even(size_bytes / 1048576, 2) AS size_mb,
+       CASE WHEN file_id IS NOT NULL THEN modified_at END AS last_modified
+FROM s
+"""

@@ -187,8 +187,8 @@ def manifest_conflicts(t: LoaderTables) -> DataFrame:
     return repeated.unionByName(wipes).unionByName(mixed)
 
 
-# DuckDB statement of resolve_manifest, for tests.
-RESOLVE_MANIFEST_SQL = r"""
+# Every task with its options resolved (DuckDB), the base of the statements below.
+RESOLVED_TASKS_SQL = r"""
 WITH j AS (
   SELECT k.*, m.target_name, m.base_dir, m.default_schema AS m_schema, m.default_delimiter,
          m.default_create_table, m.default_truncate, m.default_active,
@@ -205,7 +205,6 @@ WITH j AS (
          ELSE rtrim(base_dir, '/') || '/' || p END AS path,
     rtrim(bulk_path_host, '/') AS host, rtrim(bulk_path_container, '/') AS cont
   FROM j
-  WHERE coalesce(active, default_active, false)
 )
 SELECT task_id, manifest_id, task_order, target_name, path,
   CASE WHEN host IS NOT NULL AND cont IS NOT NULL AND host <> ''
@@ -219,10 +218,70 @@ SELECT task_id, manifest_id, task_order, target_name, path,
   coalesce(truncate_before_load, default_truncate, false) AS truncate,
   CASE WHEN lower(db_engine) = 'postgres' THEN 'quoted'
        WHEN lower(db_engine) = 'sqlserver' THEN 'raw'
-       WHEN lower(db_engine) IN ('mariadb', 'mysql', 'mysql8') THEN 'escaped' END AS dialect
+       WHEN lower(db_engine) IN ('mariadb', 'mysql', 'mysql8') THEN 'escaped' END AS dialect,
+  coalesce(active, default_active, false) AS active
 FROM r
 """
 
+# DuckDB statement of resolve_manifest, for tests.
+RESOLVE_MANIFEST_SQL = f"""
+SELECT task_id, manifest_id, task_order, target_name, path, server_path, delimiter, encoding,
+       table_destination, schema, create_table, truncate, dialect
+FROM ({RESOLVED_TASKS_SQL}) WHERE active
+"""
+
+# Lower-cased extension of a path's base name, NULL without a dot (DuckDB).
+_EXT = "CASE WHEN contains(regexp_extract({p}, '[^/]*$'), '.') THEN lower('.' || regexp_extract({p}, '[^.]*$')) END"
+
+# DuckDB statement of manifest_conflicts, for tests.
+MANIFEST_CONFLICTS_SQL = f"""
+WITH r AS (SELECT * FROM ({RESOLVED_TASKS_SQL}) WHERE active),
+rep AS (
+  SELECT manifest_id, task_id, 'repeated_file' AS problem,
+         lag(task_id) OVER (PARTITION BY manifest_id, path ORDER BY task_order) AS other_task_id
+  FROM r WHERE path IS NOT NULL
+),
+t AS (
+  SELECT *, lag(task_id) OVER (PARTITION BY manifest_id, target_name, schema, table_destination
+                               ORDER BY task_order) AS prev_id
+  FROM r WHERE table_destination IS NOT NULL
+),
+wipe AS (SELECT manifest_id, task_id, 'replace_wipes' AS problem, prev_id AS other_task_id
+         FROM t WHERE truncate AND prev_id IS NOT NULL),
+mixed AS (
+  SELECT a.manifest_id, a.task_id, 'mixed_delimiters' AS problem,
+         (SELECT b.task_id FROM t b
+          WHERE b.manifest_id = a.manifest_id AND b.target_name IS NOT DISTINCT FROM a.target_name
+            AND b.schema IS NOT DISTINCT FROM a.schema AND b.table_destination = a.table_destination
+            AND b.task_order < a.task_order AND b.delimiter <> a.delimiter
+          ORDER BY b.task_order DESC LIMIT 1) AS other_task_id
+  FROM t a
+)
+SELECT * FROM rep WHERE other_task_id IS NOT NULL
+UNION ALL SELECT * FROM wipe
+UNION ALL SELECT * FROM mixed WHERE other_task_id IS NOT NULL
+"""
+
+# DuckDB statement of extend_manifest, for tests.
+EXTEND_MANIFEST_SQL = f"""
+WITH r AS ({RESOLVED_TASKS_SQL}),
+listed AS (
+  SELECT DISTINCT r.manifest_id, regexp_extract(r.path, '^(.*)/[^/]*$', 1) AS folder
+  FROM r JOIN landing_files f ON f.path = r.path
+),
+cand AS (
+  SELECT DISTINCT l.manifest_id, f.path
+  FROM listed l JOIN landing_files f ON regexp_extract(f.path, '^(.*)/[^/]*$', 1) = l.folder
+  WHERE NOT f.is_dir AND {_EXT.format(p="f.path")} IN ('.csv', '.txt')
+    AND NOT EXISTS (SELECT 1 FROM r WHERE r.manifest_id = l.manifest_id AND r.path = f.path)
+),
+top AS (SELECT manifest_id, max(task_order) AS mx FROM load_tasks GROUP BY manifest_id)
+SELECT c.manifest_id, c.path,
+       CAST(coalesce(top.mx, -1) + row_number() OVER (PARTITION BY c.manifest_id ORDER BY c.path) AS INTEGER) AS task_order,
+       regexp_extract(c.path, '[^/]*$') AS name
+FROM cand c LEFT JOIN top ON top.manifest_id = c.manifest_id
+"""
+
 # DuckDB statement of active_files, for tests.
 ACTIVE_FILES_SQL = r"""
 SELECT m.manifest_id,

@@ -28,7 +28,7 @@ def _key(row):
     return tuple((x is None, str(x)) for x in row)
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
 def test_job_matches_sql(spark, data_dir, scale, name):
     folder = f"{data_dir}/{scale}"
