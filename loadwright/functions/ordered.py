@@ -262,3 +262,88 @@ def prefix_reset_sum(
         t, keys, order, chunk, F.when(reset, F.col("_S") - F.col("_add")), "_base", inclusive=True
     )
     return t.withColumn(out, F.col("_S") - F.coalesce("_base", F.lit(0))).drop("_add", "_S", "_base")
+
+
+def with_quoted_record_starts(lines: DataFrame, keys: Sequence[str], blank: str) -> DataFrame:
+    """Quote states and record starts of quoted-dialect lines in one two-level pass.
+
+    Needs ``out0``/``out1`` (see ``with_quote_states``) and a boolean ``blank``
+    column.  Adds ``state_in``, ``state_out``, ``first_line_no`` (the line where
+    the line's record starts) and ``_hdr`` (the first record start of the file).
+
+    Inside a chunk the state of each line is a known function of the state the
+    chunk starts in, so record starts are computed for both possible starting
+    states with the same windows; the per-chunk summary then picks the right
+    one.  Compared with running ``with_quote_states`` and ``with_last_marked``
+    one after the other, this needs one summary pass instead of two.
+    """
+    keys = list(keys)
+    w = _chunk_window(keys, False)
+    w_incl = _chunk_window(keys, True)
+    t = lines.withColumn("_flip", (F.col("out0") & ~F.col("out1")).cast("int")).withColumn(
+        "_const", F.col("out0") == F.col("out1")
+    )
+    t = t.withColumn("_s", F.coalesce(F.sum("_flip").over(w), F.lit(0))).withColumn(
+        "_lc", F.max(F.when(F.col("_const"), F.struct("line_no", F.col("out0").alias("v"), "_s"))).over(w)
+    )
+    # State before the line under each hypothesis for the chunk's starting state.
+    known = F.col("_lc").isNotNull()
+    from_const = F.col("_lc.v") != _parity(F.col("_s") - F.col("_lc._s"))
+    par = _parity(F.col("_s"))
+    t = t.withColumn("_in0", F.when(known, from_const).otherwise(par)).withColumn(
+        "_in1", F.when(known, from_const).otherwise(~par)
+    )
+    start0 = F.when(~F.col("_in0") & ~F.col(blank), F.col("line_no"))
+    start1 = F.when(~F.col("_in1") & ~F.col(blank), F.col("line_no"))
+    t = t.withColumn("_lm0", F.max(start0).over(w_incl)).withColumn("_lm1", F.max(start1).over(w_incl))
+    chunk = t.groupBy(*keys, "chunk").agg(
+        F.sum("_flip").alias("_tot"),
+        F.max(F.when(F.col("_const"), F.struct("line_no", F.col("out0").alias("v"), "_s"))).alias("_clc"),
+        F.max(start0).alias("_last0"),
+        F.max(start1).alias("_last1"),
+        F.min(start0).alias("_first0"),
+        F.min(start1).alias("_first1"),
+    )
+    chunk = chunk.select(
+        *keys,
+        "chunk",
+        "_last0",
+        "_last1",
+        "_first0",
+        "_first1",
+        F.col("_clc").isNotNull().alias("_cconst"),
+        F.when(F.col("_clc").isNotNull(), F.col("_clc.v") != _parity(F.col("_tot") - F.col("_clc._s")))
+        .otherwise(_parity(F.col("_tot")))
+        .alias("_cval"),
+    )
+    acc = _across_chunks(keys)
+    chunk = chunk.withColumn(
+        "_p", F.coalesce(F.sum(F.when(~F.col("_cconst"), F.col("_cval").cast("int"))).over(acc), F.lit(0))
+    ).withColumn(
+        "_plc", F.max(F.when(F.col("_cconst"), F.struct("chunk", F.col("_cval").alias("v"), "_p"))).over(acc)
+    )
+    chunk = chunk.withColumn(
+        "_chunk_in",
+        F.when(F.col("_plc").isNotNull(), F.col("_plc.v") != _parity(F.col("_p") - F.col("_plc._p"))).otherwise(
+            _parity(F.col("_p"))
+        ),
+    )
+    chunk = chunk.withColumn("_last", F.when(F.col("_chunk_in"), F.col("_last1")).otherwise(F.col("_last0")))
+    chunk = chunk.withColumn("_first", F.when(F.col("_chunk_in"), F.col("_first1")).otherwise(F.col("_first0")))
+    chunk = chunk.select(
+        *keys,
+        "chunk",
+        "_chunk_in",
+        F.max("_last").over(acc).alias("_pm"),
+        F.min("_first").over(Window.partitionBy(*keys)).alias("_hdr"),
+    )
+    t = t.join(F.broadcast(chunk), [*keys, "chunk"], "left")
+    t = t.withColumn("state_in", F.when(F.col("_chunk_in"), F.col("_in1")).otherwise(F.col("_in0")))
+    t = t.withColumn("state_out", F.when(F.col("state_in"), F.col("out1")).otherwise(F.col("out0")))
+    t = t.withColumn(
+        "first_line_no",
+        F.coalesce(F.when(F.col("_chunk_in"), F.col("_lm1")).otherwise(F.col("_lm0")), F.col("_pm")),
+    )
+    return t.drop(
+        "_flip", "_const", "_s", "_lc", "_in0", "_in1", "_lm0", "_lm1", "_chunk_in", "_pm"
+    )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.functions import csv, text
-from loadwright.functions.ordered import with_last_marked, with_quote_states
+from loadwright.functions.ordered import with_quoted_record_starts
 from loadwright.sources.landing import SPEC_KEYS, header_lines, per_task_broadcast, read_specs, spec_lines
 from loadwright.sources.tables import LoaderTables
 
@@ -37,15 +37,14 @@ def spec_headers(t: LoaderTables, specs: DataFrame) -> DataFrame:
 def quoted_records(t: LoaderTables, specs: DataFrame) -> DataFrame:
     lines = spec_lines(t, specs.where(F.col("dialect") == csv.QUOTED))
     out0, out1 = csv.quote_transition("text", "delimiter")
-    lines = with_quote_states(lines.withColumn("out0", out0).withColumn("out1", out1), SPEC_KEYS)
-    # A blank line outside quotes is no record; inside quotes it is part of a value.
-    lines = lines.where(F.col("state_in") | ~text.is_blank(F.col("text"))).drop(
-        csv.P_UNCLOSED, csv.P_REST, csv.P_SPLIT, csv.P_ESCAPED, "out0", "out1"
+    lines = lines.withColumn("out0", out0).withColumn("out1", out1).withColumn(
+        "_blank", text.is_blank(F.col("text"))
     )
-    # Every line learns where its record starts and where the file's first record
-    # (the header) starts; the summaries per chunk are tiny and broadcast.
-    lines = with_last_marked(
-        lines.withColumn("_start", ~F.col("state_in")), SPEC_KEYS, "_start", "first_line_no", "_hdr"
+    # Quote state, record start and header line of every line, in one two-level scan.
+    lines = with_quoted_record_starts(lines, SPEC_KEYS, "_blank")
+    # A blank line outside quotes is no record; inside quotes it is part of a value.
+    lines = lines.where(F.col("state_in") | ~F.col("_blank")).drop(
+        csv.P_UNCLOSED, csv.P_REST, csv.P_SPLIT, csv.P_ESCAPED, "out0", "out1", "_blank"
     )
     single = lines.where(~F.col("state_in") & ~F.col("state_out")).select(
         *SPEC_KEYS,

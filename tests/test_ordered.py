@@ -77,3 +77,28 @@ def test_reset_sum_and_prefix_last_match_sequential(spark):
         if add > 5:
             big[k] = o
     assert got == want
+
+
+@pytest.mark.parametrize("chunk", [1, 2, 5, 1000])
+def test_record_starts_match_sequential(spark, chunk):
+    from loadwright.functions.ordered import with_quoted_record_starts
+
+    rnd = random.Random(100 + chunk)
+    rows = [(f, no, o0, o1, rnd.random() < 0.2) for f, no, o0, o1 in _transition_rows(chunk, files=3, lines=50)]
+    df = spark.createDataFrame(rows, "file_id long, line_no long, out0 boolean, out1 boolean, blank boolean")
+    df = df.withColumn("chunk", F.floor(F.col("line_no") / chunk))
+    got = {
+        (r.file_id, r.line_no): (r.state_in, r.state_out, r.first_line_no, r._hdr)
+        for r in with_quoted_record_starts(df, ["file_id"], "blank").collect()
+    }
+    want, state, last, first = {}, {}, {}, {}
+    for f, no, o0, o1, blank in sorted(rows):
+        s = state.get(f, False)
+        out = o1 if s else o0
+        if not s and not blank:
+            last[f] = no
+            first.setdefault(f, no)
+        want[(f, no)] = (s, out, last.get(f))
+        state[f] = out
+    assert {k: v[:3] for k, v in got.items()} == want
+    assert all(v[3] == first.get(k[0]) for k, v in got.items())
