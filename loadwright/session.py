@@ -22,9 +22,10 @@ RECOMMENDED_CONF = {
 
 
 def local_session(cores: int = 8, memory: str = "16g", app_name: str = "loadwright") -> SparkSession:
-    """A local session for development and tests (no web UI)."""
+    """A local session for development and tests (no web UI, warehouse in a temporary folder)."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="loadwright-warehouse-"))
         .appName(app_name)
         .config("spark.driver.memory", memory)
         .config("spark.ui.enabled", "false")

@@ -97,7 +97,7 @@ class CatalogStore:
         if lineage:
             cols += [f"{quote_ident(c)} {ty}" for c, ty in LINEAGE_COLUMNS]
         db = self.database(target, schema)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_ident(db)}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_ident(db)} LOCATION '{self.root}/{db}.db'")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(target, schema, table)} ({', '.join(cols)}) "
             f"USING parquet LOCATION '{self.location(target, schema, table)}'"
