@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from loadwright.functions import csv, text
 from loadwright.functions.ordered import with_quoted_record_starts
-from loadwright.sources.landing import SPEC_KEYS, header_lines, per_task_broadcast, read_specs, spec_lines
+from loadwright.sources.landing import SPEC_KEYS, per_task_broadcast, read_specs, spec_lines, task_files
 from loadwright.sources.tables import LoaderTables
 
 RECORD_COLUMNS = [
@@ -27,11 +27,15 @@ RECORD_COLUMNS = [
 
 
 def spec_headers(t: LoaderTables, specs: DataFrame) -> DataFrame:
-    """Header field count per spec (quote-aware, as for the header names)."""
-    distinct = csv.with_patterns(specs.select(*SPEC_KEYS).distinct())
-    j = distinct.join(header_lines(t), "file_id", "inner")
-    line = text.drop_final_cr_sql(text.decode_sql(text.strip_bom_sql("raw", "0"), "enc"))
-    return j.select(*SPEC_KEYS, F.expr(f"size({csv.header_names_sql(f'({line})', 'delimiter')})").alias("header_count"))
+    """Header field count per spec (quote-aware, as for the header names).
+
+    Taken from the task metadata, where line 0 was already decoded per task:
+    tasks reading the same file with the same delimiter and encoding share it.
+    """
+    heads = task_files(t, active_only=False).where(F.col("columns_count").isNotNull()).select(
+        "file_id", "delimiter", "enc", F.col("columns_count").alias("header_count")
+    ).distinct()
+    return specs.select(*SPEC_KEYS).distinct().join(heads, ["file_id", "delimiter", "enc"], "inner")
 
 
 def quoted_records(t: LoaderTables, specs: DataFrame) -> DataFrame:

@@ -73,12 +73,8 @@ def header_lines(t: LoaderTables) -> DataFrame:
     """Line 0 of every file, read with a pushed-down filter instead of the full scan."""
 
     def build() -> DataFrame:
-        return (
-            t.table("landing_lines")
-            .where(F.col("line_no") == 0)
-            .select("file_id", "raw")
-            .dropDuplicates(["file_id"])
-        )
+        # Copies of a line are identical rows: a hash-based distinct drops them.
+        return t.table("landing_lines").where(F.col("line_no") == 0).select("file_id", "raw").distinct()
 
     return t.memo("header_lines", build)
 
