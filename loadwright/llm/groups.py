@@ -21,7 +21,8 @@ def shared_buckets(buckets: DataFrame) -> DataFrame:
     ``id`` must be distinct.  Of buckets with the same members only one is kept, so a
     pair of texts that agree in many bands is compared once.
     """
-    rows = buckets.select(F.explode("buckets").alias("grp"), "id")
+    # Both uses of the rows read one shuffle; a hot bucket adds two numbers a member to its task.
+    rows = buckets.select(F.explode("buckets").alias("grp"), "id").repartition("grp")
     sizes = rows.groupBy("grp").agg(
         F.count(F.lit(1)).alias("n"), F.min("id").alias("low"), F.bit_xor(F.xxhash64("id")).alias("members")
     )

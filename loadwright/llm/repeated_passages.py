@@ -50,16 +50,15 @@ def repeated_passages(
     def key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, texts in slices(batch.column(2)):
-                keys = set_keys(*shingle_hashes(texts, width))
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(i).slice(start, len(texts)) for i in range(3)), pa.array(keys)], ["doc", "line", "paragraph", "id"]
-                )
+                values, at = shingle_hashes(texts, width)
+                buckets = pa.array(list(hasher.buckets(hasher.signatures(values, at))), pa.list_(pa.int64()))
+                own = [batch.column(i).slice(start, len(texts)) for i in range(2)]
+                yield pa.RecordBatch.from_arrays([*own, pa.array(set_keys(values, at)), buckets], ["doc", "line", "id", "buckets"])
 
-    def bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def texts_by_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, texts in slices(batch.column(1)):
-                keys = hasher.buckets(hasher.signatures(*shingle_hashes(texts, width)))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(texts)), pa.array(list(keys), pa.list_(pa.int64()))], ["id", "buckets"])
+            for _, texts in slices(batch.column(0)):
+                yield pa.RecordBatch.from_arrays([pa.array(set_keys(*shingle_hashes(texts, width))), texts], ["id", "paragraph"])
 
     def verified(table: pa.Table) -> pa.Table:
         ids = table["id"].to_numpy()
@@ -74,19 +73,17 @@ def repeated_passages(
         linked = np.flatnonzero(root != np.arange(len(ids)))
         return pa.table({"a": ids[linked], "b": ids[root[linked]]})
 
-    keyed = _paragraphs(docs.where("doc_id is not null"), min_words).mapInArrow(key, "doc long, line int, paragraph string, id long")
-    keyed.write.parquet(f"{folder}/paragraphs")
+    paragraphs = _paragraphs(docs.where("doc_id is not null"), min_words)
+    paragraphs.mapInArrow(key, "doc long, line int, id long, buckets array<long>").write.parquet(f"{folder}/paragraphs")
     keyed = spark.read.parquet(f"{folder}/paragraphs")
     place = F.struct("doc", "line")
     first = keyed.groupBy("id").agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("copies"))
-    first.write.parquet(f"{folder}/keys")
-    first = spark.read.parquet(f"{folder}/keys")
-    single = first.select("id", F.col("place.doc").alias("doc"), F.col("place.line").alias("line"))
-    distinct = keyed.join(single, ["id", "doc", "line"], "left_semi").dropDuplicates(["id"]).select("id", "paragraph")
-    distinct.mapInArrow(bucket, "id long, buckets array<long>").write.parquet(f"{folder}/buckets")
-
-    members = shared_buckets(spark.read.parquet(f"{folder}/buckets"))
-    texts = members.join(distinct, "id")
+
+    shared_buckets(keyed.select("id", "buckets").dropDuplicates(["id"])).write.parquet(f"{folder}/members")
+    members = spark.read.parquet(f"{folder}/members")
+    # Paragraphs with one key have one shingle set, so any of their texts will do.
+    texts = paragraphs.select("paragraph").mapInArrow(texts_by_key, "id long, paragraph string")
+    texts = members.join(texts.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "id")
     links = connected_components(in_blocks(texts).groupBy("grp", "pair").applyInArrow(verified, "a long, b long"))
     clusters = first.join(links, "id", "left").withColumn("cluster", F.coalesce("component", "id"))
     kept = clusters.groupBy("cluster").agg(F.min("place").alias("kept"), F.sum("copies").alias("n")).where("n > 1")
