@@ -153,16 +153,23 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     return outcomes.run_summary(tables(spark, folder))
 
 
+def _loaded(spark: SparkSession, folder: str) -> LoaderTables:
+    """The input tables after all their manifests were loaded into target tables."""
+    work, t = new_run_folder(spark, "load"), tables(spark, folder)
+    load_plans.run_load(t, _store(spark, work), work)
+    return t
+
+
 def load_new_table(spark: SparkSession, folder: str) -> DataFrame:
-    return outcomes.load_new_table(tables(spark, folder))
+    return outcomes.load_new_table(_loaded(spark, folder))
 
 
 def load_append(spark: SparkSession, folder: str) -> DataFrame:
-    return outcomes.load_append(tables(spark, folder))
+    return outcomes.load_append(_loaded(spark, folder))
 
 
 def load_replace(spark: SparkSession, folder: str) -> DataFrame:
-    return outcomes.load_replace(tables(spark, folder))
+    return outcomes.load_replace(_loaded(spark, folder))
 
 
 def table_final_state(spark: SparkSession, folder: str) -> DataFrame:

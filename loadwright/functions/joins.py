@@ -1,22 +1,7 @@
-"""Join helpers: broadcast a side only after checking its size."""
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+"""The size up to which a side of a join may be broadcast."""
 
 # Rows a side may have to be broadcast.  Task lists, file listings and table
 # definitions stay far below this at any realistic deployment; past it the
 # join falls back to a shuffle join, where adaptive execution still handles
 # skew.
 BROADCAST_MAX_ROWS = 500_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    Meant for derived metadata (task lists, read specs) that is cheap to count,
-    typically read from a checkpoint.  The count is bounded by ``limit``.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -1,12 +1,7 @@
 """Families of task files: connected components of shared tables and identical headers.
 
 Tasks are linked when they load the same (target, schema, table) or have the
-same header list (names lower-cased).  Each link kind is a grouping, so the
-graph is tasks joined through groups; components are found by label
-propagation: every task starts with its own id, each group takes the smallest
-label of its members, each task the smallest label of its groups, until no
-label changes.  Every round is two aggregations; the labels are written out
-every round, which keeps the plan short and makes the loop restartable.
+same header list (names lower-cased).  Families are the connected components of these links.
 """
 
 from __future__ import annotations
@@ -14,13 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.session import new_run_folder
+from loadwright.functions.components import connected_components
 from loadwright.sources.landing import file_headers, task_files
 from loadwright.sources.tables import LoaderTables
 
-MAX_ROUNDS = 10_000
-
-
 def header_families(t: LoaderTables) -> DataFrame:
     heads = file_headers(t).select("task_id", "columns_name")
     tasks = task_files(t).select("task_id", "target_name", "schema", "table_destination")
@@ -31,27 +23,11 @@ def header_families(t: LoaderTables) -> DataFrame:
     by_header = nodes.select(
         "task_id", F.concat(F.lit("h"), F.to_json(F.transform("columns_name", lambda x: F.lower(x)))).alias("g")
     )
-    folder = new_run_folder(t.spark, "families")
-    spark = t.spark
-    by_table.unionByName(by_header).write.parquet(f"{folder}/members")
-    members = spark.read.parquet(f"{folder}/members")
-    nodes.select("task_id", F.col("task_id").alias("label")).write.parquet(f"{folder}/labels-0")
-    labels = spark.read.parquet(f"{folder}/labels-0")
-    for r in range(1, MAX_ROUNDS):
-        group_label = members.join(labels, "task_id").groupBy("g").agg(F.min("label").alias("gl"))
-        new = (
-            members.join(group_label, "g")
-            .groupBy("task_id")
-            .agg(F.min("gl").alias("nl"))
-            .join(labels, "task_id")
-            .select("task_id", F.least("nl", "label").alias("label"), (F.col("nl") < F.col("label")).alias("_changed"))
-        )
-        new.write.parquet(f"{folder}/labels-{r}")
-        new = spark.read.parquet(f"{folder}/labels-{r}")
-        changed = new.where("_changed").limit(1).count()
-        labels = new.drop("_changed")
-        if changed == 0:
-            break
+    members = by_table.unionByName(by_header)
+    # Each member is linked to the smallest task of its groups.
+    first = members.groupBy("g").agg(F.min("task_id").alias("b"))
+    labels = connected_components(members.join(first, "g").select(F.col("task_id").alias("a"), "b"))
+    labels = labels.select(F.col("id").alias("task_id"), F.col("component").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("family_size"))
     return labels.join(sizes, "label").select(
         "task_id", F.col("label").alias("family_id"), F.col("family_size").cast("long")

@@ -51,7 +51,7 @@ def latest_log(t: LoaderTables) -> DataFrame:
 def latest_log_report(t: LoaderTables, execution_id: str | None = None) -> DataFrame:
     """Events of the latest log of each folder, optionally of one execution only."""
     latest = latest_log(t).select("log_path")
-    ev = audit_events(t).join(F.broadcast(latest), "log_path", "left_semi")
+    ev = audit_events(t).join(latest, "log_path", "left_semi")
     if execution_id is not None:
         ev = ev.where(F.col("execution_id") == F.lit(execution_id))
     return ev.select("folder", "log_path", "line_no", "event_time", "evento", "execution_id")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -24,6 +24,8 @@ from loadwright.operators.history import EVENT_ORDER, file_history
 from loadwright.sources.tables import LoaderTables
 
 CUTOFF = "2025-07-01"
+# Table names are hashed to this many features, so the model does not grow with them.
+TABLE_FEATURES = 1 << 14
 
 
 def load_duration_model(t: LoaderTables, cutoff: str = CUTOFF) -> DataFrame:
@@ -42,8 +44,7 @@ def load_duration_model(t: LoaderTables, cutoff: str = CUTOFF) -> DataFrame:
     train = h.where("_train")
     test = h.where(~F.col("_train"))
     stages = [
-        StringIndexer(inputCol="table_key", outputCol="table_ix", handleInvalid="keep"),
-        OneHotEncoder(inputCols=["table_ix"], outputCols=["table_vec"], handleInvalid="keep"),
+        FeatureHasher(inputCols=["table_key"], outputCol="table_vec", numFeatures=TABLE_FEATURES),
         VectorAssembler(inputCols=["log_rows", "table_vec"], outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="label", regParam=0.01, elasticNetParam=0.0),
     ]

@@ -44,7 +44,7 @@ from loadwright.sources.landing import (
 from loadwright.operators.profile import PROFILE_COLUMNS, column_detail, file_profile
 from loadwright.sinks.audit_log import event, write_events
 from loadwright.sinks.export import write_csv
-from loadwright.sinks.tables import CatalogStore
+from loadwright.sinks.tables import LINEAGE_COLUMNS, CatalogStore
 from loadwright.sources.tables import LoaderTables
 
 OUTCOME_COLUMNS = ["manifest_id", "task_id", "task_order", "status", "error", "rows_inserted"]
@@ -70,13 +70,6 @@ def execution_ids(t: LoaderTables, run_id: str) -> DataFrame:
     )
 
 
-def prepare_store(t: LoaderTables, store: CatalogStore) -> None:
-    """Make sure every existing target table is defined in the store (definitions only)."""
-    defs = t.target_tables.select("target_name", "schema_name", "table_name", "column_names", "column_types")
-    for row in defs.toLocalIterator():
-        store.create(row.target_name, row.schema_name, row.table_name, row.column_names, row.column_types)
-
-
 @dataclass
 class LoadRun:
     outcomes: DataFrame
@@ -85,6 +78,7 @@ class LoadRun:
     log_path: str
     store: CatalogStore
     started: datetime
+    misfits_path: str
 
 
 def _with_effective(ok: DataFrame) -> DataFrame:
@@ -141,38 +135,73 @@ def stage_records(t: LoaderTables, outcomes: DataFrame, ids: DataFrame, path: st
 
 
 def load_tables(
-    spark: SparkSession, outcomes: DataFrame, staged: DataFrame, store: CatalogStore, lineage: bool
-) -> dict[tuple, float]:
-    """Create tables and insert staged records, one positional insert per touched table."""
-    for row in outcomes.where(F.col("creates_table")).select(*TABLE_KEY, "columns_name").toLocalIterator():
+    t: LoaderTables, outcomes: DataFrame, staged: DataFrame, store: CatalogStore, lineage: bool, misfits_path: str
+) -> tuple[dict[tuple, float], dict[tuple, str]]:
+    """Create tables and insert staged records, one positional insert per touched table.
+
+    Returns the seconds and the errors by table; a failed insert does not stop the others.
+    Values that a typed column cannot hold are written to ``misfits_path``.
+    """
+    created = outcomes.where(F.col("creates_table")).select(*TABLE_KEY, "columns_name")
+    for row in created.toLocalIterator():
         store.create(row.target_name, row.schema, row.table_destination, row.columns_name, lineage=lineage)
+    defined = t.target_tables.select(
+        "target_name", F.col("schema_name").alias("schema"), F.col("table_name").alias("table_destination"), "column_names", "column_types"
+    )
     touched = (
         _with_effective(outcomes.where(F.col("status") == "success"))
         .groupBy(*TABLE_KEY)
         .agg(F.max("replace").alias("replace"), F.first(_table_id()).alias("table_id"))
+        .join(defined, TABLE_KEY, "left")
     )
 
-    def insert(row) -> tuple[tuple, float]:
+    def insert(row) -> tuple[tuple, float, str | None]:
         key = (row.target_name, row.schema, row.table_destination)
         t0 = time.time()
-        width = len(store.column_types(*key)) - (3 if lineage else 0)
-        rows = staged.where((F.col("table_id") == row.table_id) & F.col("effective"))
-        for k, c in zip(TABLE_KEY, key):
-            rows = rows.where(F.col(k) == c)
-        cols = [F.get(F.col("fields"), i).alias(f"c{i}") for i in range(width)]
-        if lineage:
-            cols += [
-                F.col("execution_id").alias("_execution_id"),
-                F.col("source_file").alias("_source_file"),
-                F.col("load_time").alias("_load_timestamp"),
-            ]
-        store.insert(*key, rows.select(*cols), overwrite=bool(row.replace))
-        return key, round(time.time() - t0, 3)
+        try:
+            if row.column_names is not None:
+                store.create(*key, row.column_names, row.column_types, lineage=lineage)
+            width = len(store.column_types(*key)) - (len(LINEAGE_COLUMNS) if lineage else 0)
+            rows = staged.where((F.col("table_id") == row.table_id) & F.col("effective"))
+            for k, c in zip(TABLE_KEY, key):
+                rows = rows.where(F.col(k) == c)
+            cols = [F.get(F.col("fields"), i).alias(f"c{i}") for i in range(width)]
+            if lineage:
+                cols += [
+                    F.col("execution_id").alias("_execution_id"),
+                    F.col("source_file").alias("_source_file"),
+                    F.col("load_time").cast("string").alias("_load_timestamp"),
+                ]
+            misfits = store.misfits(*key, rows)
+            if misfits is not None:
+                misfits.write.mode("append").parquet(f"{misfits_path}/table_id={row.table_id}")
+            store.insert(*key, rows.select(*cols), overwrite=bool(row.replace))
+        except Exception as error:  # recorded as the outcome of the table's tasks
+            return key, round(time.time() - t0, 3), f"insert_failed: {str(error)[:300]}"
+        return key, round(time.time() - t0, 3), None
 
     # One insert job per table; tables are independent, so the jobs run
     # concurrently and the cluster schedules their tasks together.
     with ThreadPoolExecutor(max_workers=INSERT_THREADS) as pool:
-        return dict(pool.map(insert, touched.collect()))
+        done = list(pool.map(insert, touched.toLocalIterator()))
+    return {k: s for k, s, _ in done}, {k: e for k, _, e in done if e}
+
+
+def _with_failures(outcomes: DataFrame, errors: dict[tuple, str]) -> DataFrame:
+    """``outcomes`` where the successful tasks of tables in ``errors`` have failed."""
+    if not errors:
+        return outcomes
+    schema = "target_name string, schema string, table_destination string, _error string"
+    failed = outcomes.sparkSession.createDataFrame([(*k, e) for k, e in errors.items()], schema)
+    hit = F.col("_error").isNotNull() & (F.col("status") == "success")
+    marked = outcomes.join(failed, TABLE_KEY, "left").withColumns(
+        {
+            "error": F.when(hit, F.col("_error")).otherwise(F.col("error")),
+            "rows_inserted": F.when(hit, F.lit(0)).otherwise(F.col("rows_inserted")),
+            "status": F.when(hit, F.lit("file_error")).otherwise(F.col("status")),
+        }
+    )
+    return marked.select(outcomes.columns)
 
 
 def _durations(spark: SparkSession, seconds: dict[tuple, float]) -> DataFrame:
@@ -332,9 +361,10 @@ def run_load(
     ids.write.mode("overwrite").parquet(f"{work_dir}/execution_ids")
     ids = spark.read.parquet(f"{work_dir}/execution_ids")
 
-    prepare_store(t, store)
     staged = stage_records(t, outcomes, ids, f"{work_dir}/staging", started)
-    seconds = load_tables(spark, outcomes, staged, store, lineage)
+    misfits_path = f"{work_dir}/misfits"
+    seconds, errors = load_tables(t, outcomes, staged, store, lineage, misfits_path)
+    outcomes = _with_failures(outcomes, errors)
 
     profile = file_profile(t)
     if manifest_ids is not None:
@@ -348,7 +378,7 @@ def run_load(
         profile_events(t, ids, profile)
     )
     log_path = write_events(events, log_dir or f"{work_dir}/logs", started)
-    return LoadRun(outcomes, ids, f"{work_dir}/staging", log_path, store, started)
+    return LoadRun(outcomes, ids, f"{work_dir}/staging", log_path, store, started, misfits_path)
 
 
 def run_load_result(run: LoadRun) -> DataFrame:

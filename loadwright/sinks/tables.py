@@ -9,6 +9,7 @@ complaint, exactly as a positional bulk load does.
 from __future__ import annotations
 
 import re
+from hashlib import md5
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +56,15 @@ def physical_columns(names: Sequence[str]) -> list[str]:
     return out
 
 
+def physical_name(readable: str, *exact: str | None) -> str:
+    """A catalog name for case-sensitive names: readable, with a hash of the ``exact`` ones.
+
+    The same names give the same result in every process.
+    """
+    digest = md5("\0".join(x or "" for x in exact).encode()).hexdigest()[:8]
+    return f"{re.sub(r'[^0-9a-zA-Z_]', '_', readable).lower()}_{digest}"
+
+
 def spark_type(declared: str) -> str:
     key = re.sub(r"\s+", "", (declared or "").lower())
     return TYPE_MAP.get(key, "STRING")
@@ -69,18 +79,16 @@ class CatalogStore:
         self.prefix = prefix
 
     def database(self, target: str, schema: str) -> str:
-        raw = f"{self.prefix}_{target}_{schema or 'default'}"
-        return re.sub(r"[^0-9a-zA-Z_]", "_", raw).lower()
+        return physical_name(f"{self.prefix}_{target}_{schema or 'default'}", target, schema)
 
     def name(self, target: str, schema: str, table: str) -> str:
-        return f"{quote_ident(self.database(target, schema))}.{quote_ident(table)}"
+        return f"{quote_ident(self.database(target, schema))}.{quote_ident(physical_name(table, table))}"
 
     def location(self, target: str, schema: str, table: str) -> str:
-        safe = re.sub(r"[^0-9a-zA-Z_.-]", "_", table)
-        return f"{self.root}/{self.database(target, schema)}/{safe}-{abs(hash(table)) % 10**8}"
+        return f"{self.root}/{self.database(target, schema)}/{physical_name(table, table)}"
 
     def exists(self, target: str, schema: str, table: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.database(target, schema)}.{table}")
+        return self.spark.catalog.tableExists(self.name(target, schema, table))
 
     def create(
         self,
@@ -106,8 +114,25 @@ class CatalogStore:
     def column_types(self, target: str, schema: str, table: str) -> list[str]:
         return [f.dataType.simpleString() for f in self.spark.table(self.name(target, schema, table)).schema]
 
+    def misfits(self, target: str, schema: str, table: str, rows: DataFrame) -> DataFrame | None:
+        """Values of ``rows`` (task_id, first_line_no, fields) that a typed column cannot hold:
+        (task_id, first_line_no, position, value).  None when all columns hold text."""
+        typed = [
+            F.when((F.btrim(v) != "") & F.btrim(v).try_cast(f.dataType).isNull(), F.struct(F.lit(i).alias("position"), v.alias("value")))
+            for i, f in enumerate(self.spark.table(self.name(target, schema, table)).schema.fields)
+            if not f.dataType.simpleString().startswith(("string", "varchar")) and (f.name, f.dataType.simpleString().upper()) not in LINEAGE_COLUMNS
+            for v in [F.get("fields", F.lit(i))]
+        ]
+        if not typed:
+            return None
+        found = rows.select("task_id", "first_line_no", F.explode(F.array_compact(F.array(*typed))).alias("v"))
+        return found.select("task_id", "first_line_no", "v.position", "v.value")
+
     def insert(self, target: str, schema: str, table: str, rows: DataFrame, overwrite: bool) -> None:
-        """Insert ``rows`` by position; values are cast to the column types (NULL if they do not fit)."""
+        """Insert ``rows`` by position; values are cast to the column types.
+
+        A value that does not fit becomes NULL; ``misfits`` lists them.
+        """
         tbl = self.spark.table(self.name(target, schema, table))
         cols = []
         for field, src in zip(tbl.schema.fields, rows.columns):

@@ -94,9 +94,8 @@ class LoaderTables:
     def lines(self) -> DataFrame:
         """Landing lines, one row per (file_id, line_no), with their ``chunk``.
 
-        Copies of a line are dropped.  The lines are hash-partitioned by
-        (file_id, chunk): a large file spreads over many tasks, and the ordered
-        scans that follow need no further shuffle.
+        The lines stay where they were read.  Only ordered scans shuffle them, by
+        (file_id, chunk), so that a large file spreads over many tasks.
         """
 
         def build() -> DataFrame:
@@ -104,9 +103,7 @@ class LoaderTables:
             chunked = raw.withColumn(
                 "chunk", F.floor(F.col("line_no") / F.lit(self.chunk_lines)).cast("long")
             )
-            # Copies are identical rows, so a plain distinct drops them; it hashes
-            # the whole row and needs no sort.
-            return chunked.repartition("file_id", "chunk").distinct()
+            return chunked
 
         return self.memo("lines", build)
 
@@ -116,7 +113,7 @@ class LoaderTables:
         raw = self.table("landing_lines").select("file_id", "line_no", "raw")
         raw = raw.join(files.select("file_id").distinct(), "file_id", "left_semi")
         chunked = raw.withColumn("chunk", F.floor(F.col("line_no") / F.lit(self.chunk_lines)).cast("long"))
-        return chunked.repartition("file_id", "chunk").distinct()
+        return chunked
 
 
 def read_tables(spark: SparkSession, folder: str, **kwargs: Any) -> LoaderTables:
