@@ -148,12 +148,14 @@ def load_tables(
     defined = t.target_tables.select(
         "target_name", F.col("schema_name").alias("schema"), F.col("table_name").alias("table_destination"), "column_names", "column_types"
     )
-    touched = (
+    loaded = (
         _with_effective(outcomes.where(F.col("status") == "success"))
         .groupBy(*TABLE_KEY)
         .agg(F.max("replace").alias("replace"), F.first(_table_id()).alias("table_id"))
-        .join(defined, TABLE_KEY, "left")
     )
+    # Existing tables whose tasks all failed are defined and stay as they are.
+    idle = defined.join(outcomes, TABLE_KEY, "left_semi").join(loaded, TABLE_KEY, "left_anti")
+    touched = loaded.join(defined, TABLE_KEY, "left").unionByName(idle, allowMissingColumns=True)
 
     def insert(row) -> tuple[tuple, float, str | None]:
         key = (row.target_name, row.schema, row.table_destination)
@@ -161,6 +163,8 @@ def load_tables(
         try:
             if row.column_names is not None:
                 store.create(*key, row.column_names, row.column_types, lineage=lineage)
+            if row.table_id is None:
+                return key, 0.0, None
             width = len(store.column_types(*key)) - (len(LINEAGE_COLUMNS) if lineage else 0)
             rows = staged.where((F.col("table_id") == row.table_id) & F.col("effective"))
             for k, c in zip(TABLE_KEY, key):
