@@ -11,11 +11,9 @@ two levels:
 2. a tiny per-chunk summary, combined across chunks with a window over the
    summaries (one row per chunk) and joined back.
 
-The lines are expected to be hash-partitioned by (file_id, chunk) already, so
-the chunk windows add no shuffle.  The per-chunk summaries are broadcast: they
-hold one small row per chunk, so their size is bounded by the line count
-divided by ``chunk_lines`` (about a million rows for 10^11 lines at the default
-chunk size), never by a file's size.
+The lines are expected to be hash-partitioned by (file_id, chunk) once, and
+the chunk windows after that add no shuffle.  The per-chunk summaries are
+joined back as Spark sees fit: they hold at least one small row per file.
 """
 
 from __future__ import annotations
