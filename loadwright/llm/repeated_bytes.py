@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from loadwright.session import new_run_folder
 
 LENGTH = 50
 GRAM = 16
-#: Bytes of text behind one bucket of anchors, and of pieces in one suffix array.
+#: Bytes of text behind one bucket of anchors, and of pieces read for one suffix array.
 BUCKET_BYTES, SHARD_BYTES = 1 << 25, 1 << 22
 
 
@@ -64,8 +65,26 @@ def _cut(order: np.ndarray, keys: np.ndarray) -> list[np.ndarray]:
     return np.split(order, np.flatnonzero(np.diff(keys)) + 1) if len(order) else []
 
 
+def short(anchor: np.ndarray) -> np.ndarray:
+    """32 bits of each anchor: enough to tell the anchors of one bucket, or of one text, apart.
+    Where two agree by chance, a few pieces more than needed are compared."""
+    return (mix(anchor) >> np.uint64(32)).astype(np.uint32)
+
+
 def repeated_spans(pieces: list[bytes], docs: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """(piece, start, end) of the strings that a piece of a smaller document has too."""
+    """(piece, start, end) of the strings that a piece of a smaller document has too.
+
+    Equal pieces are sorted once, for the smallest document; those of others repeat it whole.
+    """
+    owners: dict[bytes, list[int]] = {}
+    for i in np.argsort(docs, kind="stable").tolist():
+        own = owners.setdefault(pieces[i], [])
+        if own and docs[i] > docs[own[0]]:
+            yield i, 0, len(pieces[i])
+        else:
+            own.append(i)
+    pieces, places = list(owners), list(owners.values())
+    docs = docs[[own[0] for own in places]]
     sizes = np.array([len(p) for p in pieces])
     text = np.frombuffer(b"\0".join(pieces) + b"\0\0", np.uint8).astype(np.int64) + 2
     starts = np.cumsum(sizes + 1) - sizes - 1
@@ -83,7 +102,8 @@ def repeated_spans(pieces: list[bytes], docs: np.ndarray) -> Iterator[tuple[int,
         breaks = np.flatnonzero((np.diff(hit) != 1) | (np.diff(piece[hit]) != 0))
         for a, b in zip(np.append(0, breaks + 1), np.append(breaks, len(hit) - 1), strict=True):
             p = piece[hit[a]]
-            yield int(p), int(hit[a] - starts[p]), int(hit[b] - starts[p]) + LENGTH
+            for i in places[p]:
+                yield i, int(hit[a] - starts[p]), int(hit[b] - starts[p]) + LENGTH
 
 
 def without_repeated_bytes(docs: DataFrame) -> DataFrame:
@@ -103,48 +123,52 @@ def without_repeated_bytes(docs: DataFrame) -> DataFrame:
             ids = batch.column(0).to_numpy()
             for start, texts in slices(batch.column(1)):
                 owner, anchor, _, _ = anchors(*_bytes_of(texts))
-                bucket = (anchor % np.uint64(buckets)).astype(np.int64)
+                bucket, anchor = (anchor % np.uint64(buckets)).astype(np.int64), short(anchor)
                 order = np.argsort(bucket, kind="stable")
-                rows = [
-                    {"bucket": int(bucket[p[0]]), "docs": ids[start + owner[p]].tobytes(), "anchors": anchor[p].tobytes()}
-                    for p in _cut(order, bucket[order])
-                ]
-                yield pa.RecordBatch.from_pylist(rows, pa.schema([("bucket", pa.int64()), ("docs", pa.binary()), ("anchors", pa.binary())]))
+                rows = []
+                for p in _cut(order, bucket[order]):
+                    heads = np.flatnonzero(np.diff(owner[p], prepend=-1))
+                    counts = np.diff(np.append(heads, len(p))).astype(np.uint32)
+                    rows.append((int(bucket[p[0]]), ids[start + owner[p[heads]]].tobytes(), counts.tobytes(), anchor[p].tobytes()))
+                columns = [pa.array([r[k] for r in rows], pa.binary() if k else pa.int64()) for k in range(4)]
+                yield pa.RecordBatch.from_arrays(columns, ["bucket", "docs", "counts", "anchors"])
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [(np.frombuffer(d.as_py(), np.int64), np.frombuffer(a.as_py(), np.uint64)) for b in batches for d, a in zip(b.column(1), b.column(2), strict=True)]
-        if not parts:
-            return
-        owner, anchor = (np.concatenate(x) for x in zip(*parts, strict=True))
-        order = np.lexsort((owner, anchor))
-        owner, anchor = owner[order], anchor[order]
-        new = np.append(True, (np.diff(anchor) != 0) | (np.diff(owner) != 0))
-        owner, anchor = owner[new], anchor[new]
-        again = np.append(False, anchor[1:] == anchor[:-1])
-        again |= np.append(again[1:], False)
-        owner, anchor = owner[again], anchor[again]
-        order = np.argsort(owner, kind="stable")
-        for k in range(0, len(cuts := _cut(order, owner[order])), 5000):
-            some = cuts[k : k + 5000]
-            yield pa.RecordBatch.from_pydict({"doc_id": [int(owner[p[0]]) for p in some], "anchors": [anchor[p].tobytes() for p in some]})
-
-    pieces_schema = "bucket long, doc_id long, anchor long, start long, piece binary"
+        """(doc_id, anchors) of anchors in two documents or more; buckets arrive in order."""
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        for _, bucket in groupby(rows, lambda row: row[0]):
+            ids, counts, found = (np.frombuffer(b"".join(x), t) for x, t in zip(list(zip(*bucket, strict=True))[1:], (np.int64, np.uint32, np.uint32), strict=True))
+            owner = np.repeat(ids, counts)
+            order = np.lexsort((owner, found))
+            owner, anchor = owner[order], found[order]
+            new = np.append(True, (np.diff(anchor) != 0) | (np.diff(owner) != 0))
+            owner, anchor = owner[new], anchor[new]
+            again = np.append(False, anchor[1:] == anchor[:-1])
+            again |= np.append(again[1:], False)
+            owner, anchor = owner[again], anchor[again]
+            order = np.argsort(owner, kind="stable")
+            for k in range(0, len(cuts := _cut(order, owner[order])), 5000):
+                some = cuts[k : k + 5000]
+                yield pa.RecordBatch.from_pydict({"doc_id": [int(owner[p[0]]) for p in some], "anchors": [anchor[p].tobytes() for p in some]})
+
+    pieces_schema = "doc_id long, anchor long, start long, piece binary"
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, texts in slices(batch.column(1)):
                 data, bounds = _bytes_of(texts)
                 owner, anchor, first, end = anchors(data, bounds)
+                brief = short(anchor)
                 cuts = np.searchsorted(owner, np.arange(len(texts) + 1))
                 keep = [np.zeros(0, np.int64)]
                 for i in range(len(texts)):
-                    wanted = np.frombuffer(b"".join(batch.column(2)[start + i].as_py()), np.uint64)
-                    keep.append(cuts[i] + np.flatnonzero(np.isin(anchor[cuts[i] : cuts[i + 1]], wanted)))
+                    wanted = np.frombuffer(b"".join(batch.column(2)[start + i].as_py()), np.uint32)
+                    keep.append(cuts[i] + np.flatnonzero(np.isin(brief[cuts[i] : cuts[i + 1]], wanted)))
                 kept = np.concatenate(keep)
                 ids = batch.column(0).to_numpy()[start + owner[kept]]
                 cut = [data[a:b].tobytes() for a, b in zip(first[kept], end[kept], strict=True)]
-                columns = [(anchor[kept] % np.uint64(buckets)).astype(np.int64), ids, anchor[kept].view(np.int64), first[kept] - bounds[owner[kept]]]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(cut, pa.binary())], ["bucket", "doc_id", "anchor", "start", "piece"])
+                columns = [ids, anchor[kept].view(np.int64), first[kept] - bounds[owner[kept]]]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(cut, pa.binary())], ["doc_id", "anchor", "start", "piece"])
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Suffix arrays over whole anchors, which arrive in order."""
@@ -195,9 +219,9 @@ def without_repeated_bytes(docs: DataFrame) -> DataFrame:
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), span)
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds)], list(names))
 
-    counted = named.mapInArrow(count, "bucket long, docs binary, anchors binary").repartition(buckets, "bucket")
+    counted = named.mapInArrow(count, "bucket long, docs binary, counts binary, anchors binary").repartition("bucket").sortWithinPartitions("bucket")
     wanted = counted.mapInArrow(shared, "doc_id long, anchors binary").groupBy("doc_id").agg(F.collect_list("anchors").alias("anchors"))
-    dealt = named.join(wanted, "doc_id").mapInArrow(pieces, pieces_schema).repartition(buckets, "bucket").sortWithinPartitions("anchor")
+    dealt = named.join(wanted, "doc_id").mapInArrow(pieces, pieces_schema).repartition("anchor").sortWithinPartitions("anchor")
     dealt.mapInArrow(match, "doc_id long, start long, end long").write.parquet(folder)
     spans = spark.read.parquet(folder).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, spans array<struct<start: long, end: long>>"

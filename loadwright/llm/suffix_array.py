@@ -53,7 +53,7 @@ def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndar
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """Starts of the suffixes of ``text`` in order; its last symbol must be its only 0."""
     n = len(text)
-    text = text.astype(np.int64)
+    text = text.astype(np.int16 if text.max() < 2**15 else np.int64)  # numpy sorts short integers by radix
     if n == 1:
         return np.zeros(1, np.int64)
     differs = np.where(text[1:] != text[:-1], np.arange(n - 1), n)
