@@ -12,9 +12,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadwright.session import new_run_folder
+
 BLOCK = 256
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written to the shared work folder and read back.
+
+    Spark then knows their size before it plans a join, and moves no texts to meet a few keys.
+    """
+    rows.write.parquet(folder := new_run_folder(rows.sparkSession, "rows"))
+    return rows.sparkSession.read.parquet(folder)
+
+
 def shared_buckets(buckets: DataFrame) -> DataFrame:
     """Members of buckets that hold two items or more: (grp, n, id) from (id, buckets).
 

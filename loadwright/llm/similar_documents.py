@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.functions.components import connected_components
-from loadwright.llm.groups import forest, in_blocks, shared_buckets, sides
+from loadwright.llm.groups import forest, in_blocks, shared_buckets, sides, stored
 from loadwright.llm.shingles import SHINGLE_WORDS, MinHash, overlaps, set_keys, shingle_hashes, shingle_sets, slices
 from loadwright.session import new_run_folder
 
@@ -75,11 +75,12 @@ def similar_documents(
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(start, len(texts)),
+                        batch.column(2).slice(start, len(texts)),
                         pa.array(set_keys(values, at)),
                         pa.array(list(hasher.buckets(signatures)), pa.list_(pa.int64())),
                         pa.array([row.tobytes() for row in signatures], pa.binary()),
                     ],
-                    ["doc", "id", "buckets", "signature"],
+                    ["doc", "version", "id", "buckets", "signature"],
                 )
 
     def likely(table: pa.Table) -> pa.Table:
@@ -119,24 +120,29 @@ def similar_documents(
             root = np.arange(len(ids))
         return pa.table({"a": ids, "b": ids[root], "links": links})
 
-    source = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    source.mapInArrow(sketch, "doc long, id long, buckets array<long>, signature binary").write.parquet(f"{folder}/sketches")
+    # Rows that repeat an id may differ in text; ``version`` tells them apart.
+    source = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"))
+    source = source.withColumn("version", F.xxhash64("text"))
+    sketch_schema = "doc long, version long, id long, buckets array<long>, signature binary"
+    source.mapInArrow(sketch, sketch_schema).write.parquet(f"{folder}/sketches")
     sketches = spark.read.parquet(f"{folder}/sketches")
-    usable = sketches.where("id <> 0 and doc is not null")
-    classes = usable.groupBy("id").agg(F.min("doc").alias("copy_of"), F.count(F.lit(1)).alias("copies"))
-    distinct = usable.join(classes, (usable.doc == classes.copy_of) & (usable.id == classes.id), "left_semi").dropDuplicates(["id"])
+    one = sketches.where("id <> 0 and doc is not null").groupBy("id").agg(
+        F.min(F.struct("doc", "version")).alias("first"),
+        F.count(F.lit(1)).alias("copies"),
+        F.any_value("buckets").alias("buckets"),
+        F.any_value("signature").alias("signature"),
+    )
+    distinct = stored(one.select("id", F.col("first.doc").alias("copy_of"), "first.version", "copies", "buckets", "signature"))
+    classes = distinct.select("id", "copy_of", "copies")
 
     members = shared_buckets(distinct.select("id", "buckets")).join(distinct.select("id", "signature"), "id")
     pairs = in_blocks(members).groupBy("grp", "pair").applyInArrow(likely, "a long, b long")
-    connected_components(pairs).write.parquet(f"{folder}/candidates")
-    candidates = spark.read.parquet(f"{folder}/candidates")
+    candidates = stored(connected_components(pairs))
 
     sized = candidates.join(candidates.groupBy("component").agg(F.count(F.lit(1)).alias("n")), "component")
-    texts = sized.join(classes, "id").select("id", "copies", "n", F.col("component").alias("grp"), F.col("copy_of").alias("doc"))
-    texts = source.join(texts, "doc").dropDuplicates(["id"]).drop("doc")
-    found = in_blocks(texts).groupBy("grp", "pair").applyInArrow(verified, "a long, b long, links long")
-    found.write.parquet(f"{folder}/links")
-    found = spark.read.parquet(f"{folder}/links")
+    wanted = sized.join(distinct, "id").select("id", "copies", "n", F.col("component").alias("grp"), F.col("copy_of").alias("doc"), "version")
+    texts = source.join(stored(wanted), ["doc", "version"]).dropDuplicates(["id"]).drop("doc", "version")
+    found = stored(in_blocks(texts).groupBy("grp", "pair").applyInArrow(verified, "a long, b long, links long"))
 
     links = found.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
     labelled = classes.join(connected_components(found.select("a", "b")), "id", "left").join(links, "id", "left")
@@ -164,6 +170,6 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
 
     Repeated rows of that id are reduced to one; rows without id stay.
     """
-    groups = similar_documents(docs).where("doc_id is not null and doc_id = group_id").select("doc_id").distinct()
+    groups = stored(similar_documents(docs).where("doc_id is not null and doc_id = group_id").select("doc_id").distinct())
     named = docs.where("doc_id is not null").join(groups, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return named.select(docs.columns).unionByName(docs.where("doc_id is null"))

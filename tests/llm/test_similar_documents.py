@@ -58,5 +58,12 @@ def test_empty_table_and_missing_ids(spark):
     assert sorted((r.doc_id or 0, r.n_links) for r in got) == [(0, 0)] * 4 + [(3, 1)] * 2
 
 
+def test_rows_that_repeat_an_id_with_other_texts(spark):
+    plain, other = ("".join(f"{c}{i} " for i in range(40)) for c in "ab")
+    rows = [(7, plain, "en", "", 0), (7, other, "en", "", 0), (8, plain + "end", "en", "", 0), (9, other + "end", "en", "", 0)]
+    got = similar_documents(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id, r.n_links) for r in got) == [(7, 1), (7, 1), (8, 1), (9, 1)]
+
+
 def test_pruning_bound_grows_with_the_values_compared():
     assert least_matches(16, 0.8, 1e-5) < least_matches(64, 0.8, 1e-5) < 52
