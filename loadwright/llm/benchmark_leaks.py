@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadwright.llm.groups import stored
 from loadwright.llm.shingles import mix, slices, word_hashes
 
 MIN_ITEM_WORDS = 8
@@ -182,5 +183,5 @@ def benchmark_leaks_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without those that hold a passage close to an item."""
-    leaky = benchmark_leaks(docs, benchmark).where("doc_id is not null").select("doc_id").distinct()
+    leaky = stored(benchmark_leaks(docs, benchmark).where("doc_id is not null").select("doc_id").distinct())
     return docs.join(leaky, "doc_id", "left_anti").select(docs.columns)

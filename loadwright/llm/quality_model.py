@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadwright.llm.groups import stored
 from loadwright.session import new_run_folder
 
 #: Labelled rows used for fitting at most (those with the smallest hash of their id).
@@ -193,5 +194,5 @@ def quality_scores_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def accepted(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the rows that the classifier rejects."""
-    bad = quality_scores(docs, labels).where("predicted = 0 and doc_id is not null").select("doc_id").distinct()
+    bad = stored(quality_scores(docs, labels).where("predicted = 0 and doc_id is not null").select("doc_id").distinct())
     return docs.join(bad, "doc_id", "left_anti").select(docs.columns)

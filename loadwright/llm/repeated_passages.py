@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.functions.components import connected_components
-from loadwright.llm.groups import forest, in_blocks, shared_buckets, sides
+from loadwright.llm.groups import forest, in_blocks, shared_buckets, sides, stored
 from loadwright.llm.shingles import SHINGLE_WORDS, MinHash, overlaps, set_keys, shingle_hashes, shingle_sets, slices
 from loadwright.session import new_run_folder
 
@@ -79,11 +79,11 @@ def repeated_passages(
     place = F.struct("doc", "line")
     first = keyed.groupBy("id").agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("copies"))
 
-    shared_buckets(keyed.select("id", "buckets").dropDuplicates(["id"])).write.parquet(f"{folder}/members")
-    members = spark.read.parquet(f"{folder}/members")
+    members = stored(shared_buckets(keyed.select("id", "buckets").dropDuplicates(["id"])))
+    wanted = stored(members.select("id").distinct())
     # Paragraphs with one key have one shingle set, so any of their texts will do.
     texts = paragraphs.select("paragraph").mapInArrow(texts_by_key, "id long, paragraph string")
-    texts = members.join(texts.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "id")
+    texts = members.join(texts.join(wanted, "id", "left_semi").dropDuplicates(["id"]), "id")
     links = connected_components(in_blocks(texts).groupBy("grp", "pair").applyInArrow(verified, "a long, b long"))
     clusters = first.join(links, "id", "left").withColumn("cluster", F.coalesce("component", "id"))
     kept = clusters.groupBy("cluster").agg(F.min("place").alias("kept"), F.sum("copies").alias("n")).where("n > 1")
@@ -109,7 +109,7 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
 
     ``n_chars`` is counted anew where a text changes.
     """
-    cuts = repeated_passages(docs).groupBy("doc_id").agg(F.collect_set("line").alias("_lines"))
+    cuts = stored(repeated_passages(docs).groupBy("doc_id").agg(F.collect_set("line").alias("_lines")))
     joined = docs.join(cuts, "doc_id", "left")
     cut = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(without_lines("text", "_lines"))
     out = joined.withColumn("_cut", cut).where("_lines is null or _cut rlike '[^\\\\x20\\\\x09-\\\\x0D]'")
