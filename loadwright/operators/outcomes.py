@@ -335,15 +335,16 @@ TEXT_TYPES = ("varchar(255)", "text")
 
 def typed_load_casts(t: LoaderTables) -> DataFrame:
     """For existing typed tables: per column, non-NULL values and values that fail the cast."""
-    stats = record_stats(t).where(F.col("rejected") == 0).select("task_id")
-    tasks = checked_tasks(t).where(F.col("table_exists")).select("task_id", F.col("old_columns"), "target_name", "schema", "table_destination")
+    # Files without records have no statistics, but nothing that fails either.
+    failing = record_stats(t).where(F.col("rejected") > 0).select("task_id")
+    tasks = checked_tasks(t).where((F.col("status") == "ok") & F.col("table_exists")).select("task_id", F.col("old_columns"), "target_name", "schema", "table_destination")
     types = t.target_tables.select(
         "target_name",
         F.col("schema_name").alias("schema"),
         F.col("table_name").alias("table_destination"),
         "column_types",
     )
-    tasks = tasks.join(types, TABLE_KEY).join(stats, "task_id", "left_semi")
+    tasks = tasks.join(types, TABLE_KEY).join(failing, "task_id", "left_anti")
     cols = tasks.select("task_id", F.posexplode("column_types").alias("pos0", "column_type")).where(
         ~F.lower(F.regexp_replace("column_type", r"\s+", "")).isin(*TEXT_TYPES)
     )

@@ -4,8 +4,8 @@ Each file is the set of its distinct data lines (after line 0, final CR
 removed, blank lines skipped), each line represented by a 64-bit hash.  A file's
 signature is the minimum of ``NUM_HASHES`` salted hashes over its lines; the
 signature is cut into bands, and files sharing a band value become candidate
-pairs.  With 16 bands of 8 rows, a pair with Jaccard 0.9 is a candidate with
-probability above 0.9999.  Candidates then get their exact Jaccard from the
+pairs.  With 32 bands of 4 rows, a pair with Jaccard 0.9 is missed with
+probability below 1e-14.  Candidates then get their exact Jaccard from the
 line sets, and pairs at or above ``threshold`` are reported.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from loadwright.sources.tables import LoaderTables
 
 NUM_HASHES = 128
-BAND_ROWS = 8
+BAND_ROWS = 4
 
 
 def file_line_sets(t: LoaderTables) -> DataFrame:
