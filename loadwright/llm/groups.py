@@ -33,7 +33,8 @@ def shared_buckets(buckets: DataFrame) -> DataFrame:
     pair of texts that agree in many bands is compared once.
     """
     # Both uses of the rows read one shuffle; a hot bucket adds two numbers a member to its task.
-    rows = buckets.select(F.explode("buckets").alias("grp"), "id").repartition("grp")
+    # The filter, which the join would add to its own side only, keeps the two uses alike.
+    rows = buckets.select(F.explode("buckets").alias("grp"), "id").where("grp is not null").repartition("grp")
     sizes = rows.groupBy("grp").agg(
         F.count(F.lit(1)).alias("n"), F.min("id").alias("low"), F.bit_xor(F.xxhash64("id")).alias("members")
     )
