@@ -86,6 +86,36 @@ def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> list[np.ndarray
     return sets
 
 
+def _slide(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
+    """``pick`` of each value and the ``size`` - 1 after it, or as many as there are."""
+    done = 1
+    while done < size:
+        step = min(done, size - done)
+        values = np.concatenate([pick(values[:-step], values[step:]), values[-step:]])
+        done += step
+    return values
+
+
+def sampled_runs(words: np.ndarray, bounds: np.ndarray, length: int, spread: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and hashes of runs of ``length`` words, chosen by their words alone (winnowing).
+
+    Of any ``spread`` <= ``length`` neighbouring runs of a text at least one is chosen, so two
+    texts with ``length + spread - 1`` equal words in a row have a chosen run in common.
+    """
+    if len(words) < length:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    power = np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(len(words) - 1, _STEP)]))
+    back = np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(len(words) - 1, np.uint64(pow(int(_STEP), -1, 2**64)))]))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * power)])
+    count = len(words) - length + 1
+    values = mix((sums[length:] - sums[:count]) * back[:count])
+    left = np.repeat(bounds[1:], np.diff(bounds))[:count] - np.arange(count)
+    values[left < length] = np.uint64(2**64 - 1)
+    least = _slide(values, spread, np.minimum)
+    starts = np.flatnonzero((_slide(least[::-1], spread, np.maximum)[::-1] == values) & (left >= length))
+    return starts, values[starts]
+
+
 class MinHash:
     """``size`` MinHash values of a text's shingles, and LSH bucket keys made of them."""
 
