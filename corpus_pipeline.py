@@ -2,7 +2,8 @@
 
 ``STAGES`` lists the stages in order.  Each takes (spark, docs, folder) and returns the
 documents that it keeps; ``folder`` holds the labels and benchmark tables.  All but the last
-return the columns of ``documents``; the last adds how many words of each document the mix takes.
+return the columns of ``documents``; the last returns the words that the mix takes, and adds how many
+of each document they are.
 """
 
 from __future__ import annotations

@@ -16,7 +16,7 @@ from __future__ import annotations
 import heapq
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.session import new_run_folder
@@ -127,7 +127,34 @@ def mixed_query(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _taken_text(text: Column) -> Column:
+    """``text`` as often as ``whole`` says, then its word ranges in ``spans``; each on new lines."""
+    pieces = F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0))
+
+    def ranges(words: Column) -> Column:
+        def one(span: Column, i: Column) -> Column:
+            follows = (i > 0) & (F.get("spans", i - 1)["end"] == span["start"])
+            part = F.array_join(F.slice(words, (span["start"] + 1).cast("int"), (span["end"] - span["start"]).cast("int")), "")
+            return F.concat(F.when((i == 0) | follows, "").otherwise("\n"), part)
+
+        return F.array_join(F.transform("spans", one), "")
+
+    # The array of one element keeps the text from being split anew for each range.
+    cut = F.when(F.size("spans") > 0, F.transform(F.array(pieces), ranges)).otherwise(F.array().cast("array<string>"))
+    return F.array_join(F.concat(F.array_repeat(text, F.col("whole").cast("int")), cut), "\n")
+
+
 def mixed_texts(docs: DataFrame, seed: int = 1) -> DataFrame:
-    """``docs`` that the mix takes words of, with taken, whole and spans."""
+    """``docs`` that the mix takes words of, with taken, whole and spans.
+
+    ``text`` holds the words that the mix takes, repeated ones as often as it takes them;
+    ``n_chars`` is counted anew where a text changes.
+    """
     plan = mixed(docs, seed).where("taken > 0 and doc_id is not null").select("doc_id", "taken", "whole", "spans")
-    return docs.drop("taken", "whole", "spans").join(plan.dropDuplicates(["doc_id"]), "doc_id")
+    out = docs.drop("taken", "whole", "spans").join(plan.dropDuplicates(["doc_id"]), "doc_id")
+    same = (F.col("whole") == 1) & (F.size("spans") == 0)
+    columns = out.columns
+    out = out.withColumn("_taken", F.when(same, F.col("text")).otherwise(_taken_text(F.col("text").cast("string"))))
+    if "n_chars" in docs.columns:
+        out = out.withColumn("n_chars", F.when(same, F.col("n_chars")).otherwise(F.length("_taken")).cast(docs.schema["n_chars"].dataType))
+    return out.withColumn("text", F.col("_taken")).select(columns)

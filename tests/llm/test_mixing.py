@@ -48,3 +48,19 @@ def test_empty_table_and_clashing_names(spark):
     docs = spark.createDataFrame([(1, "a b", "s", "x")], "doc_id long, text string, source string, taken string")
     assert mixed(docs.limit(0)).count() == 0
     assert mixed_texts(docs).columns == ["doc_id", "text", "source", "taken", "whole", "spans"]
+
+
+def test_returned_texts_hold_the_words_of_the_mix(spark):
+    rng = random.Random(3)
+    text = lambda i: "".join(f"{i}.{k}" + rng.choice([" ", "\n", " \t"]) for k in range(rng.randint(1, 900)))
+    rows = [(i, text(i), rng.choice(["a", "a", "a", "a", "b", "c", "c"]), 0) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars int")
+    got, words = mixed_texts(docs).collect(), {"a": 0, "b": 0, "c": 0}
+    for r in got:
+        own = rows[r.doc_id][1].split()
+        assert r.text.split() == own * r.whole + [w for s in r.spans for w in own[s.start : s.end]]
+        assert r.n_chars in (0, len(r.text))
+        words[r.source] += len(r.text.split())
+    goals = {r.source: r.target for r in mixed(docs).select("source", "target").distinct().collect()}
+    assert all(abs(words[s] - goals[s]) <= 128 for s in goals)
+    assert {r.whole for r in got} >= {0, 1}
