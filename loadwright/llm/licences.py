@@ -1,6 +1,6 @@
 """Licence scans: a trained paragraph classifier, confirmed by comparison with templates.
 
-Passages around licence wording are classified by logistic regression on hashed one- and
+Passages around licence wording, over line breaks but not over empty lines, are classified by logistic regression on hashed one- and
 two-word features.  It is trained on short notices of each licence family in varied settings,
 and on paragraphs of the corpus itself as the class "unknown".  A second regression on rows
 kept out of the first turns its confidence into a calibrated probability.  A prediction stands
@@ -15,9 +15,10 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loadwright.llm.groups import stored
 from loadwright.session import new_run_folder
 
 #: Short notices of the licence families, as their owners ask for them to be written.
@@ -51,6 +52,8 @@ MAX_UNKNOWN = 4000
 SETTINGS = 60
 FEATURES = 4096
 LEAST_PROBABILITY, LEAST_SHARE = 0.5, 0.75
+#: Words of a passage before and after the start of its licence wording.
+BEFORE, AFTER = 16, 40
 
 
 def _words(text: str | Column) -> Column:
@@ -66,11 +69,36 @@ def _grams(words: Column) -> Column:
 
 
 def passages(docs: DataFrame) -> DataFrame:
-    """(doc_id, line, passage): each licence wording with up to 12 words before and 40 after it."""
-    lines = docs.select("doc_id", F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("line", "paragraph"))
-    found = lines.where(F.col("paragraph").rlike(f"(?i){CUES}"))
-    around = rf"(?i)((?:\S+\s+){{0,12}}\S*(?:{CUES})\S*(?:\s+\S+){{0,40}})"
-    return found.select("doc_id", "line", F.explode(F.regexp_extract_all("paragraph", F.lit(around), F.lit(1))).alias("passage"))
+    """(row, doc_id, at, line, size, passage): each licence wording with up to 16 words before and 40 after it.
+
+    Passages run over line breaks and end at empty lines.  Wording close to others is also given
+    in narrower passages, from behind either of the two before it and up to either of the next two, so
+    that each of several licences in one sentence can be told alone; and so is what its own line
+    holds.  ``row`` numbers the rows of ``docs``, and ``at`` is the word of the row where the wording starts.
+    """
+    text = F.translate(F.col("text").cast("string"), "\x01\x02", "")
+    # \x02 marks empty lines and \x01 the words where licence wording starts; both may stand in comments.
+    text = F.regexp_replace(text, r"\n(?=[\s*#/;]*?\n)", "\n\x02")
+    text = F.regexp_replace(text, "(?i)(" + CUES.replace(" ", r"[\s*#/;]+") + ")", "\x01$1")
+    split = docs.where(F.col("text").cast("string").rlike("(?i)" + CUES.replace(" ", r"[\s*#/;]+"))).select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", F.split(text, r"[ \t\r\f\x0B]+|(?<=\n)").alias("words")
+    )
+    cues = F.filter(F.transform("words", lambda w, i: F.when(w.contains("\x01"), i)), lambda i: i.isNotNull())
+    breaks = F.filter(F.transform("words", lambda w, i: F.when(w.contains("\n"), i)), lambda i: i.isNotNull())
+    found = split.withColumns({"cues": cues, "breaks": breaks}).select("*", F.posexplode("cues").alias("n", "at"))
+    found = found.withColumn("line", F.size(F.filter("breaks", lambda i: i < F.col("at"))))
+    line_start = F.when(F.col("line") > 0, F.get("breaks", F.col("line") - 1) + 1)
+    before = [F.when(F.col("n") >= k, F.get("cues", F.col("n") - k) + 1) for k in (1, 2)]
+    low, high = F.greatest(F.col("at") - BEFORE, F.lit(0)), F.col("at") + 1 + AFTER
+    starts = F.array_distinct(F.array(low, *(F.greatest(low, start) for start in (*before, line_start))))
+    stops = (F.get("cues", F.col("n") + 1), F.get("cues", F.col("n") + 2), F.get("breaks", "line") + 1)
+    ends = F.array_distinct(F.array(high, *(F.least(high, stop) for stop in stops)))
+    found = found.withColumn("start", F.explode(starts)).withColumn("end", F.explode(ends))
+    join = lambda start, end: F.array_join(F.slice("words", start + 1, end - start), " ")
+    head = F.regexp_replace(join(F.col("start"), F.col("at")), "(?s).*\x02", "")
+    tail = F.regexp_replace(join(F.col("at"), F.col("end")), "(?s)\x02.*", "")
+    passage = F.trim(F.regexp_replace(F.translate(F.concat_ws(" ", head, tail), "\x01", ""), r"\s*\n[\s*#/;]*|\s+", " "))
+    return found.select("row", "doc_id", "at", "line", (F.col("end") - F.col("start")).alias("size"), passage.alias("passage"))
 
 
 def _examples(docs: DataFrame) -> DataFrame:
@@ -91,7 +119,7 @@ def _examples(docs: DataFrame) -> DataFrame:
         word = lambda i: F.substring(F.sha1(F.concat("template", "n", i, F.lit(side)).cast("binary")), 1, 6)
         return F.array_join(F.transform(numbers, lambda i: F.when(i > 0, word(i)).otherwise("")), " ")
 
-    set_in = settings.select("family", F.concat_ws(" ", noise("before", 12), "template", noise("after", 40)).alias("passage"))
+    set_in = settings.select("family", F.concat_ws(" ", noise("before", BEFORE), "template", noise("after", AFTER)).alias("passage"))
     # Licence words in other company belong to the unknown class too.
     cues = ("license", "licence", "permission", "rights", "public domain", "version 2.0", "copyright")
     stray = plain.where(F.pmod(F.xxhash64("passage"), F.lit(3)) == 0).select(
@@ -102,7 +130,10 @@ def _examples(docs: DataFrame) -> DataFrame:
 
 
 def licence_notices(docs: DataFrame) -> DataFrame:
-    """(doc_id, line, family, probability, share, passage) of every licence wording in ``docs``."""
+    """(doc_id, line, family, probability, share, passage) of every licence notice in ``docs``.
+
+    Neighbouring wording of one family is one notice; unknown wording beside a notice is part of it.
+    """
     families = sorted({f for f, _ in TEMPLATES} | {UNKNOWN})
     number = F.array_position(F.array(*map(F.lit, families)), F.col("family")) - 1
     tf = HashingTF(numFeatures=FEATURES, binary=True, inputCol="grams", outputCol="features")
@@ -121,16 +152,26 @@ def licence_notices(docs: DataFrame) -> DataFrame:
 
     templates = docs.sparkSession.createDataFrame(TEMPLATES, "known_family string, template string")
     wanted = templates.groupBy("known_family").agg(F.collect_list(F.array_distinct(_grams(_words("template")))).alias("templates"))
-    found = model.transform(featured(passages(docs)))
+    # Written once, so that row numbers hold when a task is repeated.
+    found = model.transform(featured(stored(passages(docs))))
     found = found.select(
-        "doc_id", "line", "passage", "grams", F.element_at(F.array(*map(F.lit, families)), (F.col("prediction") + 1).cast("int")).alias("guess"),
+        "row", "doc_id", "at", "line", "size", "passage", "grams", F.element_at(F.array(*map(F.lit, families)), (F.col("prediction") + 1).cast("int")).alias("guess"),
         (1 / (1 + F.exp(-(margin * weight + start)))).alias("probability"),
     )
     compared = found.join(wanted, found.guess == wanted.known_family, "left")
     share = F.array_max(F.transform("templates", lambda t: F.size(F.array_intersect(t, F.col("grams"))) / F.size(t)))
     stands = (F.col("probability") >= LEAST_PROBABILITY) & (F.col("share") >= LEAST_SHARE)
-    return compared.withColumn("share", F.coalesce(share, F.lit(0.0))).select(
-        "doc_id", "line", F.when(stands, F.col("guess")).otherwise(UNKNOWN).alias("family"), "probability", "share", "passage"
+    judged = compared.withColumn("share", F.coalesce(share, F.lit(0.0))).withColumn("stands", stands)
+    judged = judged.withColumn("family", F.when(F.col("stands"), F.col("guess")).otherwise(UNKNOWN))
+    # The narrowest passage that holds a notice tells its family; without one, the widest is unknown.
+    rank = F.struct(~F.col("stands"), F.when(F.col("stands"), F.col("size")).otherwise(-F.col("size")), "passage")
+    best = judged.withColumn("_rank", F.row_number().over(Window.partitionBy("row", "at").orderBy(rank))).where("_rank = 1")
+    near = Window.partitionBy("row").orderBy("at").rangeBetween(-AFTER, BEFORE)
+    best = best.withColumn("_beside", F.max("stands").over(near)).where("stands or not _beside")
+    order = Window.partitionBy("row").orderBy("at")
+    again = (F.lag("family").over(order) == F.col("family")) & (F.col("at") - F.lag("at").over(order) <= AFTER)
+    return best.withColumn("_again", F.coalesce(again, F.lit(False))).where("not _again").select(
+        "doc_id", "line", "family", "probability", "share", "passage"
     )
 
 

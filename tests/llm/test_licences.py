@@ -26,3 +26,30 @@ def test_families_and_unknown_wording(spark):
         200: "apache-2.0", 201: "mit", 202: "cc-by-nc", 203: "all-rights-reserved", 204: "gpl", 205: UNKNOWN, 206: UNKNOWN, 302: "mit",
     }
     assert licence_notices(docs.limit(0)).count() == 0
+
+
+def test_wrapped_notices_and_two_in_one_line(spark):
+    rng = random.Random(7)
+    text = lambda n: " ".join("".join(rng.choices("aeinrst", k=5)) for _ in range(n))
+    rows = [(i, f"{text(30)}\n{text(20)}") for i in range(120)]
+    mit = """Copyright (c) 2020 Someone
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights"""
+    bsd = """# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions are met:
+#
+# 1. Redistributions of source code must retain the above copyright notice"""
+    gpl = """/*
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ */"""
+    both = "The code is released under the MIT License, the documentation is licensed under CC BY 4.0."
+    rows += [(200, mit), (201, bsd), (202, gpl), (203, f"{text(20)}\n{both}\n{text(20)}")]
+    got = licence_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.line, r.family) for r in got) == [
+        (200, 2, "mit"), (201, 0, "bsd"), (202, 2, "gpl"), (203, 1, "cc-by"), (203, 1, "mit"),
+    ]
