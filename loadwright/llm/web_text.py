@@ -5,8 +5,10 @@ much of its text is links.  The element whose children's densities have the larg
 the core of the article.  From there the selection widens to enclosing elements while what
 they add is at least as dense as the sparsest element on the way from the body to the core.
 
-Menus, page headers, footers, sidebars, notices, adverts, forms, scripts and reader comments
-are left out by their element names, roles and class names before densities are computed.
+Menus, page headers, footers, adverts, cookie notices, scripts and reader comments are left out
+by their element names, roles and class names before densities are computed.  Forms and class
+names that page builders also put around articles, such as widget, are left out only where they
+are mostly links, or where all elements of that name hold less than half of the page's text.
 
 A NULL or empty page, or one with boilerplate only, has the empty text.
 """
@@ -29,15 +31,18 @@ _INLINE = {
 }
 _SPACED = {"br", "td", "th", "img", "wbr"}
 _DROPPED = {
-    *("head", "title", "script", "style", "noscript", "template", "nav", "footer", "aside", "form", "button", "menu"),
+    *("head", "title", "script", "style", "noscript", "template", "nav", "footer", "aside", "button", "menu"),
     *("select", "textarea", "iframe", "object", "svg", "canvas", "dialog", "audio", "video"),
 }
-_DROPPED_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "alert", "dialog", "form", "menu"}
+_DROPPED_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "alert", "dialog", "menu"}
 _DROPPED_NAMES = {
-    *("ad", "ads", "advert", "adverts", "advertisement", "advertising", "sponsor", "sponsored", "promo", "banner"),
-    *("nav", "navbar", "navigation", "menu", "breadcrumb", "breadcrumbs", "sidebar", "footer", "notice", "cookie"),
-    *("cookies", "consent", "comment", "comments", "disqus", "share", "social", "related", "newsletter", "subscribe"),
-    *("popup", "modal", "pagination", "widget"),
+    *("ad", "ads", "advert", "adverts", "advertisement", "advertising", "nav", "navbar", "navigation", "breadcrumb"),
+    *("breadcrumbs", "cookie", "cookies", "consent", "comment", "comments", "disqus", "pagination"),
+}
+#: Names of boilerplate and of wrappers around whole articles.
+_DOUBTFUL_NAMES = {
+    *("sponsor", "sponsored", "promo", "banner", "menu", "sidebar", "footer", "notice", "share", "social", "related"),
+    *("newsletter", "subscribe", "popup", "modal", "widget"),
 }
 _KEPT = {"html", "body", "article", "main"}
 _ARTICLE = {"article", "main"}
@@ -55,6 +60,7 @@ class _Page(HTMLParser):
         self.chars, self.link_chars, self.below, self.links = [0], [0], [0], [0]
         self.open = [0]
         self.dropped: int | None = None
+        self.doubtful: dict[int, set[str]] = {}
         self.block = 0
         self.pieces: list[tuple[int, int, str]] = []
 
@@ -70,7 +76,16 @@ class _Page(HTMLParser):
         names = {x.lower() for x in _NAME.findall(f"{given.get('class', '')} {given.get('id', '')}")}
         if tag in _KEPT:
             return bool(names & {"comment", "comments"}) and inside
-        return given.get("role") in _DROPPED_ROLES or bool(names & _DROPPED_NAMES) or ("header" in names and not inside)
+        if given.get("role") in _DROPPED_ROLES or names & _DROPPED_NAMES:
+            return True
+        doubts = names & _DOUBTFUL_NAMES
+        if tag == "form" or given.get("role") == "form":
+            doubts.add("form")
+        if "header" in names and not inside:
+            doubts.add("header")
+        if doubts:
+            self.doubtful[len(self.tags) - 1] = doubts
+        return False
 
     def _close_to(self, depth: int) -> None:
         for node in self.open[depth:]:
@@ -132,6 +147,37 @@ class _Page(HTMLParser):
                 self.link_chars[node] += size
 
 
+    def drop_doubtful(self) -> None:
+        """Take out doubtful elements that are mostly links or whose names hold little of the text."""
+        chars, link_chars = list(self.chars), list(self.link_chars)
+        linked = set()
+        for node in range(len(chars) - 1, 0, -1):  # inner elements first, so that wrappers are judged by the rest
+            if node in self.doubtful and 2 * link_chars[node] > chars[node]:
+                linked.add(node)
+            else:
+                chars[self.parents[node]] += chars[node]
+                link_chars[self.parents[node]] += link_chars[node]
+        held: dict[str, int] = {}
+        ends: dict[str, int] = {}
+        end = -1
+        for node, names in self.doubtful.items():
+            if node in linked:
+                end = max(end, self.last[node])
+            for name in names if node > end else ():
+                if node > ends.get(name, -1):
+                    held[name] = held.get(name, 0) + chars[node]
+                    ends[name] = self.last[node]
+        gone, end = set(), -1
+        for node, names in self.doubtful.items():
+            if node > end and (node in linked or any(2 * held[name] < chars[0] for name in names)):
+                end, stop = self.last[node], self.last[node] + 1
+                gone.update(range(node, stop))
+                self.below[self.parents[node]] -= 1
+                for values in (self.chars, self.link_chars, self.below, self.links):
+                    values[node:stop] = [0] * (stop - node)
+        self.pieces = [piece for piece in self.pieces if piece[1] not in gone]
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: blocks in page order, joined by empty lines."""
     if not html:
@@ -140,6 +186,7 @@ def main_text(html: str | None) -> str:
     page.feed(html if html.rfind("<!--") <= html.rfind("-->") else html + "-->")
     page.close()
     page._close_to(0)
+    page.drop_doubtful()
     own = list(page.chars)
     for node in range(len(page.tags) - 1, 0, -1):
         up = page.parents[node]

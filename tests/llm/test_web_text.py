@@ -23,6 +23,21 @@ def test_page_without_article_element():
     assert text.count("sentence") == 6 and "H0" in text and "two" not in text
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    ['div class="elementor-widget-container"', 'form action="/page.aspx"', 'div id="social-notice"', 'div class="with-sidebar header-fixed"'],
+)
+def test_article_in_a_doubtful_wrapper(wrapper):
+    share = f'<div class="share">Share this</div><div class="related"><a href=x>{PARAGRAPH * 9}</a></div>'
+    text = main_text(f"<body><{wrapper}><h1>Title</h1><p>{PARAGRAPH * 5}</p>{share}<p>{PARAGRAPH}</p></{wrapper.split()[0]}></body>")
+    assert text.startswith("Title") and text.count("sentence") == 6 and "Share" not in text
+
+
+def test_article_in_many_widgets():
+    parts = "".join(f'<div class="x-widget"><p>{PARAGRAPH * 3}</p></div>' for _ in range(6))
+    assert main_text(f'<body><div>{parts}</div><div class="x-widget social">Follow us</div></body>').count("sentence") == 18
+
+
 @pytest.mark.parametrize("html", [None, "", "   ", "<nav>menu</nav>", "<p></p>", "<!-- only a comment"])
 def test_pages_without_text(html):
     assert main_text(html) == ""
