@@ -27,7 +27,7 @@ from loadwright.plans import load as load_plans
 from loadwright.plans import profile as profile_plans
 from loadwright.plans import quarantine as quarantine_plans
 from loadwright.session import configure, new_run_folder
-from loadwright.sinks.tables import CatalogStore
+from loadwright.sinks.saved_tables import SavedTables
 from loadwright.sources import audit
 from loadwright.sources.tables import LoaderTables
 from loadwright.streaming import audit as audit_stream
@@ -153,10 +153,15 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     return outcomes.run_summary(tables(spark, folder))
 
 
+def _new_store(t: LoaderTables) -> SavedTables:
+    """A fresh store that starts from the tables listed in ``t``."""
+    return SavedTables.create(t.spark, new_run_folder(t.spark, "targets"), t.target_tables)
+
+
 def _loaded(spark: SparkSession, folder: str) -> LoaderTables:
     """The input tables after all their manifests were loaded into target tables."""
-    work, t = new_run_folder(spark, "load"), tables(spark, folder)
-    load_plans.run_load(t, _store(spark, work), work)
+    t = tables(spark, folder)
+    load_plans.run_load(t, _new_store(t))
     return t
 
 
@@ -236,33 +241,29 @@ def profile_run(spark: SparkSession, folder: str) -> DataFrame:
 
 # Load jobs ------------------------------------------------------------------------
 
-def _store(spark: SparkSession, work: str) -> CatalogStore:
-    return CatalogStore(spark, f"{work}/targets", prefix="lw" + work.rsplit("-", 1)[-1][:6])
-
-
 def run_load(spark: SparkSession, folder: str) -> DataFrame:
-    work = new_run_folder(spark, "load")
-    run = load_plans.run_load(tables(spark, folder), _store(spark, work), work)
-    return load_plans.run_load_result(run)
+    t = tables(spark, folder)
+    return load_plans.run_load_result(load_plans.run_load(t, _new_store(t)))
 
 
 def load_with_lineage(spark: SparkSession, folder: str) -> DataFrame:
-    work = new_run_folder(spark, "lineage")
-    run = load_plans.run_load(tables(spark, folder), _store(spark, work), work, lineage=True)
-    return load_plans.lineage_records(run)
+    t = tables(spark, folder)
+    return load_plans.lineage_records(load_plans.run_load(t, _new_store(t)))
 
 
 def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return quarantine_plans.run_quarantine_load(tables(spark, folder), new_run_folder(spark, "quarantine"))
+    t = tables(spark, folder)
+    return quarantine_plans.quarantine_load(t, _new_store(t))[1]
 
 
 def run_report(spark: SparkSession, folder: str) -> DataFrame:
-    work = new_run_folder(spark, "report")
-    return audit_plans.run_report(tables(spark, folder), _store(spark, work), work)
+    t = tables(spark, folder)
+    return audit_plans.run_report(t, _new_store(t))
 
 
 def write_audit_log(spark: SparkSession, folder: str) -> DataFrame:
-    return audit_plans.write_audit_log(tables(spark, folder), new_run_folder(spark, "audit-log"))
+    t = tables(spark, folder)
+    return audit_plans.write_audit_log(t, _new_store(t))
 
 
 def audit_log_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -212,9 +212,9 @@ def _fits(value: Column) -> dict[str, Column]:
     real_day = F.try_to_date(F.substring(value, 1, 10), "yyyy-MM-dd").isNotNull()
     return {
         "integer": value.rlike(r"^[+-]?[0-9]+$") & value.try_cast("bigint").isNotNull(),
-        "decimal": value.rlike(r"^[+-]?[0-9]+\.[0-9]+$"),
+        "decimal": value.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$"),
         "date": value.rlike("^" + date + "$") & real_day,
-        "timestamp": value.rlike("^" + date + r"[ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?$")
+        "timestamp": value.rlike("^" + date + r"([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?)?$")
         & real_day,
     }
 

@@ -55,15 +55,15 @@ def scan_csv_lossy(t: LoaderTables) -> DataFrame:
 
 
 def quoted_task_records(t: LoaderTables) -> DataFrame:
-    """Records of every active task's readable file in the quoted dialect."""
-    return t.memo("quoted_task_records", lambda: task_records(t, task_files(t), csv.QUOTED))
+    """Records of every task's readable file in the quoted dialect."""
+    return t.memo("quoted_task_records", lambda: task_records(t, task_files(t, active_only=False), csv.QUOTED))
 
 
 def file_row_counts(t: LoaderTables) -> DataFrame:
-    """Data records per task, header excluded; 0 when nothing readable."""
+    """Data records per task, active or not, header excluded; 0 when nothing readable."""
 
     def build() -> DataFrame:
-        tasks = task_files(t)
+        tasks = task_files(t, active_only=False)
         counts = quoted_task_records(t).groupBy("task_id").agg(F.count(F.lit(1)).alias("rows_count"))
         return tasks.select("task_id").join(counts, "task_id", "left").select(
             "task_id", F.coalesce("rows_count", F.lit(0)).cast("long").alias("rows_count")

@@ -2,45 +2,34 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.operators.history import audit_events_table
 from loadwright.operators.manifest import dialect_of
-from loadwright.operators.outcomes import task_outcomes
-from loadwright.operators.profile import file_profile
-from loadwright.plans.load import LoadRun, execution_ids, load_events, profile_events, run_load
-from loadwright.sinks.audit_log import write_events
-from loadwright.sinks.tables import CatalogStore
+from loadwright.plans.load import run_load
+from loadwright.sinks.saved_tables import SavedTables
 from loadwright.sources.audit import EVENT_COLUMNS, parse_events
 from loadwright.sources.tables import LoaderTables
 
 
-def read_log(spark, path: str) -> DataFrame:
-    """Read a written audit log back as events (line numbers follow the file order)."""
-    lines = spark.read.text(path).select(
-        F.lit(path).alias("log_path"),
+def log_lines(spark, path: str) -> DataFrame:
+    """The lines of a written audit log (or of all in a folder), in the form of ``audit_lines``."""
+    return spark.read.text(path).select(
+        F.regexp_replace(F.col("_metadata.file_path"), "/part-[^/]*$", "").alias("log_path"),
         (F.monotonically_increasing_id() + 1).alias("line_no"),
         F.col("value").alias("line"),
     )
-    return parse_events(lines)
 
 
-def write_audit_log(t: LoaderTables, log_dir: str) -> DataFrame:
-    """Append the events of one run over every manifest (outcomes and profile) and
-    return them as read back from the log."""
-    started = datetime.now()
-    ids = execution_ids(t, started.isoformat())
-    durations = t.spark.createDataFrame(
-        [], "target_name string, schema string, table_destination string, duration_seconds double"
-    )
-    events = load_events(t, task_outcomes(t), ids, durations).unionByName(
-        profile_events(t, ids, file_profile(t))
-    )
-    path = write_events(events, log_dir, started)
-    return read_log(t.spark, path).select(*EVENT_COLUMNS)
+def read_log(spark, path: str) -> DataFrame:
+    """Read a written audit log back as events (line numbers follow the file order)."""
+    return parse_events(log_lines(spark, path))
+
+
+def write_audit_log(t: LoaderTables, store: SavedTables, log_dir: str | None = None) -> DataFrame:
+    """Run every manifest and return the events of these runs, as read back from their log."""
+    return read_log(t.spark, run_load(t, store, log_dir=log_dir).log_path).select(*EVENT_COLUMNS)
 
 
 def audit_log_table(t: LoaderTables, out_path: str) -> DataFrame:
@@ -52,17 +41,16 @@ def audit_log_table(t: LoaderTables, out_path: str) -> DataFrame:
     )
 
 
-def run_report(t: LoaderTables, store: CatalogStore, work_dir: str, manifest_id: int | None = None) -> DataFrame:
+def run_report(t: LoaderTables, store: SavedTables, manifest_id: int | None = None) -> DataFrame:
     """Run one manifest (the first with a known engine unless given) and report that
     run's events from its log, including events written without execution_id."""
     if manifest_id is None:
-        known = t.manifests.join(t.load_targets, "target_name", "left").where(
-            dialect_of(F.col("db_engine")).isNotNull()
-        )
-        first = known.agg(F.min("manifest_id")).first()[0]
-        manifest_id = first
-    run: LoadRun = run_load(t, store, work_dir, manifest_ids=[manifest_id])
-    ev = read_log(t.spark, run.log_path)
-    ids = run.execution_ids.select("execution_id")
-    mine = ev.join(ids, "execution_id", "left_semi").unionByName(ev.where(F.col("execution_id").isNull()))
+        known = t.manifests.join(t.load_targets, "target_name").where(dialect_of(F.col("db_engine")).isNotNull())
+        manifest_id = known.agg(F.min("manifest_id")).first()[0]
+    # Other manifests' files are never read.
+    own = F.col("manifest_id") == F.lit(manifest_id)
+    run = run_load(t.with_frames(manifests=t.manifests.where(own), load_tasks=t.load_tasks.where(own)), store)
+    events = read_log(t.spark, run.log_path)
+    ids = run.runs.select("execution_id")
+    mine = events.join(ids, "execution_id", "left_semi").unionByName(events.where(F.col("execution_id").isNull()))
     return mine.select(*EVENT_COLUMNS)

@@ -1,55 +1,40 @@
-"""The load job: validate every task, create tables, load them, profile, audit.
+"""The load job: check every task, load its file, profile the files, log the run.
 
 ``run_load`` runs every manifest once (one ``execution_id`` per manifest):
 
-1. Outcomes are decided for all tasks before anything is written
-   (``task_outcomes``): a failed task leaves its table as it was.
-2. The records of successful tasks are parsed once and staged as Parquet,
-   partitioned by destination table.  Staging cuts the lineage: the inserts
-   that follow read files, not the parse, and survive lost executors.
-3. Missing tables are created from file headers; each touched table is then
-   loaded with one positional insert: an append of all its successful tasks,
-   or, when a successful replace ran, an overwrite with the records from the
-   last replace on.
-4. The profile and column detail are exported and the run's audit events are
-   appended as JSON lines.
-
-Only metadata (the list of touched tables) comes to the driver; records flow
-from the landing lines to the target tables inside Spark.
+1. All files are parsed once and their records written to the store of target tables
+   (``SavedTables``), where they belong to no table yet.  Each record is checked on the way.
+2. The outcome of every task is decided from those checks.
+3. One new version of the table list creates the missing tables and names the loads that
+   succeeded: appends add to their table, replaces drop what came before.  Until then no
+   table has changed, and a failed task never changes one.
+4. The files are profiled, and the run's events are appended to the audit log.
+
+Times in the events are measured: a load starts when the records begin to be written, its
+duration runs until its last file was finished, and it succeeds when it is published.
+Only small facts about runs and tables come to the driver.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwright.operators.manifest import dialect_of
-from loadwright.functions import csv
-from loadwright.operators.outcomes import TABLE_KEY, ok_task_records, task_outcomes
-from loadwright.sources.dialects import spec_records
-from loadwright.sources.landing import (
-    SPEC_KEYS,
-    checked_tasks,
-    file_headers,
-    per_task_broadcast,
-    read_specs,
-    task_files,
-)
+from loadwright.operators.outcomes import TABLE_KEY, ok_task_records, record_problem, task_outcomes
 from loadwright.operators.profile import PROFILE_COLUMNS, column_detail, file_profile
-from loadwright.sinks.audit_log import event, write_events
+from loadwright.session import new_run_folder
+from loadwright.sinks.audit_log import event, instant, now, write_events
 from loadwright.sinks.export import write_csv
-from loadwright.sinks.tables import LINEAGE_COLUMNS, CatalogStore
+from loadwright.sinks.saved_tables import SavedTables
+from loadwright.sources.landing import checked_tasks, file_headers, per_task_broadcast
 from loadwright.sources.tables import LoaderTables
 
 OUTCOME_COLUMNS = ["manifest_id", "task_id", "task_order", "status", "error", "rows_inserted"]
-# Table inserts submitted at once (each is its own Spark job).
-INSERT_THREADS = 8
 
 
 def uuid_text(seed: Column) -> Column:
@@ -61,276 +46,185 @@ def uuid_text(seed: Column) -> Column:
     )
 
 
-def execution_ids(t: LoaderTables, run_id: str) -> DataFrame:
-    """One execution_id per manifest run."""
-    return t.manifests.select(
-        "manifest_id", uuid_text(F.concat(F.lit(run_id), F.lit(":"), F.col("manifest_id").cast("string"))).alias(
-            "execution_id"
-        )
+def manifest_runs(t: LoaderTables, run: str) -> DataFrame:
+    """One run per manifest: manifest_id, execution_id, and ``failure`` if it cannot run."""
+    engine = F.col("db_engine")
+    return t.manifests.join(t.load_targets, "target_name", "left").select(
+        "manifest_id",
+        uuid_text(F.concat(F.lit(run), F.lit(":"), F.col("manifest_id").cast("string"))).alias("execution_id"),
+        F.when(
+            dialect_of(engine).isNull(), F.concat(F.lit("Unsupported database engine: "), F.coalesce(engine, F.lit("NULL")))
+        ).alias("failure"),
     )
 
 
 @dataclass
 class LoadRun:
+    """What a run did: outcomes per task, runs per manifest, its log, and the tables after it."""
+
     outcomes: DataFrame
-    execution_ids: DataFrame
-    staging_path: str
+    runs: DataFrame
     log_path: str
-    store: CatalogStore
-    started: datetime
-    misfits_path: str
-
-
-def _with_effective(ok: DataFrame) -> DataFrame:
-    """Flag the successful tasks whose records end up in the table: all of them, or
-    those from the last successful replace on."""
-    w = Window.partitionBy(*TABLE_KEY)
-    last_replace = F.max(F.when(F.col("truncate"), F.struct("manifest_id", "task_order"))).over(w)
-    return ok.withColumn(
-        "effective",
-        last_replace.isNull() | (F.struct("manifest_id", "task_order") >= last_replace),
-    ).withColumn("replace", last_replace.isNotNull())
+    store: SavedTables
+    name: str
 
 
-def _table_id() -> Column:
-    return F.xxhash64(*[F.col(c) for c in TABLE_KEY])
+def _kept(frame: DataFrame, folder: str, name: str) -> DataFrame:
+    frame.write.parquet(f"{folder}/{name}")
+    return frame.sparkSession.read.parquet(f"{folder}/{name}")
 
 
-def parse_once(t: LoaderTables, path: str) -> None:
-    """Parse every file once for both uses, write the records to ``path``, and make
-    ``t`` read them from there.
+def write_records(
+    t: LoaderTables, store: SavedTables, runs: DataFrame, name: str, started: datetime, set_aside: bool = False
+) -> DataFrame:
+    """Parse the file of every task that can be read, and write its records with their origin.
 
-    The load reads each task's file in its target's dialect; the profile counts
-    records in the quoted dialect.  The read specs of both are parsed in one
-    job (a file read the same way by both is parsed once), and the checks,
-    outcomes, loads and profile of ``t`` then read the written records.
+    Returns one row per task: records, those that make its load fail, and when the last of its
+    files was finished.  With ``set_aside``, records that would fail are kept with their text
+    and counted as ``quarantined`` instead, and so are those with bytes invalid in their encoding.
     """
-    load_tasks = checked_tasks(t).where(F.col("status") == "ok")
-    load_specs = read_specs(t, load_tasks)
-    profile_specs = read_specs(t, task_files(t), F.lit(csv.QUOTED))
-    specs = per_task_broadcast(t, load_specs.unionByName(profile_specs).select(*SPEC_KEYS).distinct())
-    spec_records(t, specs).where(~F.col("is_header")).write.mode("overwrite").partitionBy("dialect").parquet(path)
-    recs = t.spark.read.parquet(path)
-    heads = file_headers(t).select("task_id", F.col("columns_count").alias("header_count"))
-    t.override(
-        "ok_task_records",
-        recs.join(per_task_broadcast(t, load_specs), SPEC_KEYS).join(heads, "task_id", "left"),
+    tasks = checked_tasks(t).where("status = 'ok'").select("task_id", "manifest_id", "path").join(runs, "manifest_id")
+    width = file_headers(t).agg(F.max("columns_count")).first()[0] or 1
+    problem = record_problem(F.col("dialect"), F.col("n_fields"), F.col("header_count"), F.col("fields"))
+    if set_aside:
+        problem = F.coalesce(problem, F.when(~F.col("valid"), F.lit("bad_encoding")))
+    records = ok_task_records(t).join(per_task_broadcast(t, tasks.select("task_id", "execution_id", "path")), "task_id")
+    written = store.write_records(
+        name,
+        records.select(
+            "task_id",
+            "first_line_no",
+            problem.alias("_problem"),
+            *([F.when(problem.isNotNull(), F.col("raw_text")).alias("_raw_text")] if set_aside else []),
+            F.col("execution_id").alias("_execution_id"),
+            F.col("path").alias("_source_file"),
+            instant(started).alias("_load_timestamp"),
+            *[F.get("fields", F.lit(i)).alias(f"c{i + 1}") for i in range(width)],
+        ),
     )
-    t.override("quoted_task_records", recs.join(per_task_broadcast(t, profile_specs), SPEC_KEYS))
-
-
-def stage_records(t: LoaderTables, outcomes: DataFrame, ids: DataFrame, path: str, started: datetime) -> DataFrame:
-    """Write the records of successful tasks to ``path`` and return the staged frame."""
-    ok = _with_effective(outcomes.where(F.col("status") == "success"))
-    recs = ok_task_records(t).select("task_id", "first_line_no", "fields")
-    staged = recs.join(
-        ok.select("task_id", "manifest_id", *TABLE_KEY, "effective", F.col("path").alias("source_file")),
-        "task_id",
-    ).join(ids, "manifest_id")
-    staged = staged.withColumn("table_id", _table_id()).withColumn(
-        "load_time", F.lit(started.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+    bad = F.count_if(F.col("_problem").isNotNull())
+    return written.groupBy("task_id").agg(
+        (F.count_if(F.col("_problem").isNull()) if set_aside else F.count(F.lit(1))).alias("records"),
+        (F.lit(0).cast("long") if set_aside else bad).alias("rejected"),
+        (bad if set_aside else F.lit(None).cast("long")).alias("quarantined"),
+        F.max("written_at").cast("timestamp_ntz").alias("written_at"),
     )
-    staged.write.mode("overwrite").partitionBy("table_id").parquet(path)
-    return t.spark.read.parquet(path)
-
 
-def load_tables(
-    t: LoaderTables, outcomes: DataFrame, staged: DataFrame, store: CatalogStore, lineage: bool, misfits_path: str
-) -> tuple[dict[tuple, float], dict[tuple, str]]:
-    """Create tables and insert staged records, one positional insert per touched table.
 
-    Returns the seconds and the errors by table; a failed insert does not stop the others.
-    Values that a typed column cannot hold are written to ``misfits_path``.
-    """
-    created = outcomes.where(F.col("creates_table")).select(*TABLE_KEY, "columns_name")
-    for row in created.toLocalIterator():
-        store.create(row.target_name, row.schema, row.table_destination, row.columns_name, lineage=lineage)
-    defined = t.target_tables.select(
-        "target_name", F.col("schema_name").alias("schema"), F.col("table_name").alias("table_destination"), "column_names", "column_types"
-    )
-    loaded = (
-        _with_effective(outcomes.where(F.col("status") == "success"))
-        .groupBy(*TABLE_KEY)
-        .agg(F.max("replace").alias("replace"), F.first(_table_id()).alias("table_id"))
-    )
-    # Existing tables whose tasks all failed are defined and stay as they are.
-    idle = defined.join(outcomes, TABLE_KEY, "left_semi").join(loaded, TABLE_KEY, "left_anti")
-    touched = loaded.join(defined, TABLE_KEY, "left").unionByName(idle, allowMissingColumns=True)
-
-    def insert(row) -> tuple[tuple, float, str | None]:
-        key = (row.target_name, row.schema, row.table_destination)
-        t0 = time.time()
-        try:
-            if row.column_names is not None:
-                store.create(*key, row.column_names, row.column_types, lineage=lineage)
-            if row.table_id is None:
-                return key, 0.0, None
-            width = len(store.column_types(*key)) - (len(LINEAGE_COLUMNS) if lineage else 0)
-            rows = staged.where((F.col("table_id") == row.table_id) & F.col("effective"))
-            for k, c in zip(TABLE_KEY, key):
-                rows = rows.where(F.col(k) == c)
-            cols = [F.get(F.col("fields"), i).alias(f"c{i}") for i in range(width)]
-            if lineage:
-                cols += [
-                    F.col("execution_id").alias("_execution_id"),
-                    F.col("source_file").alias("_source_file"),
-                    F.col("load_time").cast("string").alias("_load_timestamp"),
-                ]
-            misfits = store.misfits(*key, rows)
-            if misfits is not None:
-                misfits.write.mode("append").parquet(f"{misfits_path}/table_id={row.table_id}")
-            store.insert(*key, rows.select(*cols), overwrite=bool(row.replace))
-        except Exception as error:  # recorded as the outcome of the table's tasks
-            return key, round(time.time() - t0, 3), f"insert_failed: {str(error)[:300]}"
-        return key, round(time.time() - t0, 3), None
-
-    # One insert job per table; tables are independent, so the jobs run
-    # concurrently and the cluster schedules their tasks together.
-    with ThreadPoolExecutor(max_workers=INSERT_THREADS) as pool:
-        done = list(pool.map(insert, touched.toLocalIterator()))
-    return {k: s for k, s, _ in done}, {k: e for k, _, e in done if e}
-
-
-def _with_failures(outcomes: DataFrame, errors: dict[tuple, str]) -> DataFrame:
-    """``outcomes`` where the successful tasks of tables in ``errors`` have failed."""
-    if not errors:
-        return outcomes
-    schema = "target_name string, schema string, table_destination string, _error string"
-    failed = outcomes.sparkSession.createDataFrame([(*k, e) for k, e in errors.items()], schema)
-    hit = F.col("_error").isNotNull() & (F.col("status") == "success")
-    marked = outcomes.join(failed, TABLE_KEY, "left").withColumns(
-        {
-            "error": F.when(hit, F.col("_error")).otherwise(F.col("error")),
-            "rows_inserted": F.when(hit, F.lit(0)).otherwise(F.col("rows_inserted")),
-            "status": F.when(hit, F.lit("file_error")).otherwise(F.col("status")),
-        }
+def table_changes(outcomes: DataFrame, runs: DataFrame, name: str) -> DataFrame:
+    """What the successful tasks, and those that create a table, do to each table."""
+    ok = F.col("status") == "success"
+    order = F.struct("manifest_id", "task_order", "task_id")
+    last_replace = F.max(F.when(ok & F.col("truncate"), order)).over(Window.partitionBy(*TABLE_KEY))
+    o = outcomes.where(ok | F.col("creates_table")).join(runs.select("manifest_id", "execution_id"), "manifest_id")
+    o = o.withColumn("_last", last_replace)
+    stays = ok & (F.col("_last").isNull() | (order >= F.col("_last")))
+    load = F.struct(
+        F.lit(name).alias("run"), "task_id", "execution_id", F.col("rows_inserted").cast("long").alias("records")
     )
-    return marked.select(outcomes.columns)
-
+    return o.groupBy(*TABLE_KEY).agg(
+        F.max(F.when(F.col("creates_table"), F.col("columns_name"))).alias("new_columns"),
+        F.max(F.col("_last").isNotNull()).alias("replace"),
+        F.transform(
+            F.sort_array(F.collect_list(F.when(stays, F.struct(order.alias("k"), load.alias("l"))))), lambda x: x["l"]
+        ).alias("new_loads"),
+    ).withColumnsRenamed({"schema": "schema_name", "table_destination": "table_name"})
 
-def _durations(spark: SparkSession, seconds: dict[tuple, float]) -> DataFrame:
-    rows = [(*k, v) for k, v in seconds.items()]
-    schema = "target_name string, schema string, table_destination string, duration_seconds double"
-    return spark.createDataFrame(rows, schema)
 
+def load_events(outcomes: DataFrame, runs: DataFrame, times: dict[str, datetime]) -> DataFrame:
+    """Events of the runs and their tasks.
 
-def load_events(t: LoaderTables, outcomes: DataFrame, ids: DataFrame, durations: DataFrame) -> DataFrame:
-    """Audit events of a load run: start, per-task events, profile events, completion."""
-    o = outcomes.join(ids, "manifest_id").join(durations, TABLE_KEY, "left")
-    x = F.col("execution_id")
-    tbl, sch, f = F.col("table_destination"), F.col("schema"), F.col("path")
-    base = F.lit(1000) + F.col("task_order") * 10
-    ok = F.col("status") == "success"
-    creation_failed = F.col("status") == "table_creation_error"
-    dur = F.coalesce(F.col("duration_seconds"), F.lit(0.0))
+    ``outcomes`` carries ``written_at`` and ``quarantined``.  ``times`` has started, writing, decided and
+    published.  Changes to tables carry the time of publication, in the order they apply.
+    """
+    x, table, schema, f = (F.col(c) for c in ("execution_id", "table_destination", "schema", "path"))
+    writing, decided, published = (instant(times[k]) for k in ("writing", "decided", "published"))
+    ok, no_table = F.col("status") == "success", F.col("status") == "table_creation_error"
+    seconds = lambda start, end: F.round(F.timestamp_diff("MICROSECOND", start, end) / 1e6, 6)
+    finished = F.greatest(F.coalesce("written_at", writing), writing)
+    seq = F.col("task_order") * 10
+    about = {"execution_id": x, "file": f, "destination_table": table, "schema": schema}
     per_task = F.array(
-        F.when(
-            creation_failed,
-            event("table_creation_error", base, execution_id=x, file=f, table=tbl, schema=sch, error=F.col("error")),
-        )
-        .when(F.col("creates_table"), event("table_created", base, execution_id=x, tabla=tbl, schema=sch))
-        .otherwise(event("table_already_exists", base, execution_id=x, tabla=tbl, schema=sch)),
-        F.when(~creation_failed, event("file_start", base + 1, execution_id=x, file=f, destination_table=tbl, schema=sch)),
-        F.when(ok & F.col("truncate"), event("table_truncated", base + 2, execution_id=x, table=tbl, schema=sch)),
+        F.when(no_table, event("table_creation_error", decided, seq, execution_id=x, file=f, table=table, schema=schema, error=F.col("error")))
+        .when(F.col("creates_table"), event("table_created", published, seq, execution_id=x, tabla=table, schema=schema))
+        .otherwise(event("table_already_exists", writing, seq, execution_id=x, tabla=table, schema=schema)),
+        F.when(~no_table, event("file_start", writing, seq + 1, **about)),
+        F.when(ok & F.col("truncate"), event("table_truncated", published, seq + 2, execution_id=x, table=table, schema=schema)),
         F.when(
             ok,
             event(
-                "file_success", base + 3, execution_id=x, file=f, destination_table=tbl, schema=sch,
-                rows_inserted=F.col("rows_inserted"), duration_seconds=dur,
+                "file_success", published, seq + 3, **about,
+                rows_inserted=F.col("rows_inserted"), rows_quarantined=F.col("quarantined"),
+                duration_seconds=seconds(writing, finished),
             ),
         ).when(
-            F.col("status") == "file_error",
-            event(
-                "file_error", base + 3, execution_id=x, file=f, destination_table=tbl, schema=sch,
-                error=F.col("error"), duration_seconds=F.lit(0.0),
-            ),
+            ~no_table,
+            event("file_error", decided, seq + 3, **about, error=F.col("error"), duration_seconds=seconds(writing, decided)),
         ),
     )
-    task_events = o.select("execution_id", F.explode(F.filter(per_task, lambda e: e.isNotNull())).alias("e"))
-
-    mans = t.manifests.join(t.load_targets, "target_name", "left").join(ids, "manifest_id")
-    known = dialect_of(F.col("db_engine")).isNotNull()
-    summary = outcomes.groupBy("manifest_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("status") == "success").alias("ok"),
-        F.coalesce(F.sum(F.when(F.col("status") == "success", F.col("rows_inserted"))), F.lit(0)).alias("rows"),
+    tasks = outcomes.join(runs, "manifest_id").select(
+        "execution_id", F.explode(F.filter(per_task, lambda e: e.isNotNull())).alias("e")
     )
-    m = mans.join(summary, "manifest_id", "left").select(
-        "manifest_id", "execution_id", "db_engine", known.alias("known"),
-        F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("ok", F.lit(0)).alias("ok"),
-        F.coalesce("rows", F.lit(0)).alias("rows"),
+    return tasks.unionByName(
+        runs.select("execution_id", event("process_start", instant(times["started"]), F.lit(-1), execution_id=x).alias("e"))
     )
-    end = F.lit(2_000_000_000)
-    run_events = F.array(
-        event("process_start", F.lit(0), execution_id=x),
-        F.when(
-            ~F.col("known"),
-            event(
-                "process_failed", end, execution_id=x,
-                error=F.concat(F.lit("Unsupported database engine: "), F.coalesce("db_engine", F.lit("NULL"))),
-            ),
-        ).otherwise(
-            event(
-                "process_complete", end, execution_id=x,
-                status=F.when(F.col("n") == F.col("ok"), F.lit("COMPLETED")).otherwise(F.lit("PARTIAL")),
-                total_tasks=F.col("n"), successful_tasks=F.col("ok"), failed_tasks=F.col("n") - F.col("ok"),
-                total_rows=F.col("rows"),
-            )
-        ),
+
+
+def end_events(outcomes: DataFrame, runs: DataFrame, started: datetime, ended: datetime) -> DataFrame:
+    """The last event of each run: its totals, or why it could not run."""
+    x, at, last, zero = F.col("execution_id"), instant(ended), F.lit(2**62), F.lit(0).cast("long")
+    totals = outcomes.groupBy("manifest_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("status") == "success").alias("ok"), F.sum("rows_inserted").alias("rows")
     )
-    process_events = m.select("execution_id", F.explode(run_events).alias("e"))
-    return task_events.unionByName(process_events).select(
-        "execution_id", F.col("e.seq").alias("seq"), F.col("e.evento").alias("evento"), F.col("e.detalles").alias("detalles")
+    r = runs.join(totals, "manifest_id", "left").withColumns({c: F.coalesce(c, zero) for c in ("n", "ok", "rows")})
+    done = event(
+        "process_complete", at, last, execution_id=x,
+        status=F.when(F.col("n") == F.col("ok"), F.lit("COMPLETED")).otherwise(F.lit("PARTIAL")),
+        total_tasks=F.col("n"), successful_tasks=F.col("ok"), failed_tasks=F.col("n") - F.col("ok"), total_rows=F.col("rows"),
+        duration_seconds=F.lit((ended - started).total_seconds()),
     )
+    failed = event("process_failed", at, last, execution_id=x, error=F.col("failure"))
+    return r.select("execution_id", F.when(F.col("failure").isNotNull(), failed).otherwise(done).alias("e"))
 
 
-def profile_events(t: LoaderTables, ids: DataFrame, profile: DataFrame) -> DataFrame:
+def profile_events(runs: DataFrame, profile: DataFrame, started: datetime, ended: datetime) -> DataFrame:
     """pipeline_init, one event per profiled file, and pipeline_summary, per manifest run."""
-    p = profile.join(ids, "manifest_id")
-    x = F.col("execution_id")
-    seq = F.lit(1_000_000_000) + F.row_number().over(Window.partitionBy("manifest_id").orderBy("task_id"))
+    p = profile.join(runs, "manifest_id")
+    x, begin, end = F.col("execution_id"), instant(started), instant(ended)
+    seq = F.row_number().over(Window.partitionBy("manifest_id").orderBy("task_id"))
     per_file = p.select(
         "execution_id",
         F.when(
             F.col("valid_csv"),
-            event("file_analysis_metadata", seq, execution_id=x, rows=F.col("rows_count"), file=F.col("file_name")),
+            event("file_analysis_metadata", end, seq, execution_id=x, rows=F.col("rows_count"), file=F.col("file_name")),
         )
         .when(
             F.col("error") == "file_not_found",
-            event("file_not_found", seq, execution_id=x, status=F.lit("not_found"), path=F.col("file_path")),
+            event("file_not_found", end, seq, execution_id=x, status=F.lit("not_found"), path=F.col("file_path")),
         )
         .otherwise(
             event(
-                "analysis_error", seq, execution_id=x, error_type=F.col("error"),
+                "analysis_error", end, seq, execution_id=x, error_type=F.col("error"),
                 message=F.col("analysis_error"), file=F.col("file_name"), status=F.lit("error"),
             )
         )
         .alias("e"),
     )
-    totals = profile.groupBy("manifest_id").agg(
+    totals = p.groupBy("execution_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.coalesce(F.sum("rows_count"), F.lit(0)).alias("rows"),
         F.count_if("valid_csv").alias("ok"),
         F.sort_array(F.collect_list(F.struct("task_id", "file_name"))).alias("_files"),
-    ).join(ids, "manifest_id")
-    init_summary = totals.select(
-        "execution_id",
-        F.explode(
-            F.array(
-                event(
-                    "pipeline_init", F.lit(999_999_999), execution_id=x, status=F.lit("started"),
-                    cantidad=F.col("n"), archivos=F.transform("_files", lambda s: s["file_name"]),
-                ),
-                event(
-                    "pipeline_summary", F.lit(1_999_999_999), execution_id=x, total_files=F.col("n"),
-                    total_rows=F.col("rows"), files_ok=F.col("ok"), files_error=F.col("n") - F.col("ok"),
-                ),
-            )
-        ).alias("e"),
     )
-    return per_file.unionByName(init_summary).select(
-        "execution_id", F.col("e.seq").alias("seq"), F.col("e.evento").alias("evento"), F.col("e.detalles").alias("detalles")
+    names = F.transform("_files", lambda s: s["file_name"])
+    per_run = F.array(
+        event("pipeline_init", begin, F.lit(2**61), execution_id=x, status=F.lit("started"), cantidad=F.col("n"), archivos=names),
+        event(
+            "pipeline_summary", end, F.lit(2**61), execution_id=x, total_files=F.col("n"), total_rows=F.col("rows"),
+            files_ok=F.col("ok"), files_error=F.col("n") - F.col("ok"), duration_seconds=F.lit((ended - started).total_seconds()),
+        ),
     )
+    return per_file.unionByName(totals.select("execution_id", F.explode(per_run).alias("e")))
 
 
 def export_profile_files(profile: DataFrame, detail: DataFrame, out_dir: str) -> tuple[str, str]:
@@ -343,46 +237,40 @@ def export_profile_files(profile: DataFrame, detail: DataFrame, out_dir: str) ->
 
 def run_load(
     t: LoaderTables,
-    store: CatalogStore,
-    work_dir: str,
+    store: SavedTables,
+    runs: DataFrame | None = None,
     log_dir: str | None = None,
-    lineage: bool = False,
-    manifest_ids: list[int] | None = None,
+    profiled: bool = True,
+    set_aside: bool = False,
 ) -> LoadRun:
-    """Run every manifest once (or the given ones); see the module docstring."""
-    spark = t.spark
-    started = datetime.now()
-    run_id = uuid.uuid4().hex
-    ids = execution_ids(t, run_id)
-    parse_once(t, f"{work_dir}/parsed")
-    outcomes = task_outcomes(t)
-    if manifest_ids is not None:
-        outcomes = outcomes.where(F.col("manifest_id").isin(*manifest_ids))
-        ids = ids.where(F.col("manifest_id").isin(*manifest_ids))
-    # Decide every outcome first and keep them: later steps read this table.
-    outcomes.write.mode("overwrite").parquet(f"{work_dir}/outcomes")
-    outcomes = spark.read.parquet(f"{work_dir}/outcomes")
-    ids.write.mode("overwrite").parquet(f"{work_dir}/execution_ids")
-    ids = spark.read.parquet(f"{work_dir}/execution_ids")
-
-    staged = stage_records(t, outcomes, ids, f"{work_dir}/staging", started)
-    misfits_path = f"{work_dir}/misfits"
-    seconds, errors = load_tables(t, outcomes, staged, store, lineage, misfits_path)
-    outcomes = _with_failures(outcomes, errors)
-
-    profile = file_profile(t)
-    if manifest_ids is not None:
-        profile = profile.where(F.col("manifest_id").isin(*manifest_ids))
-    profile.write.mode("overwrite").parquet(f"{work_dir}/profile_table")
-    profile = spark.read.parquet(f"{work_dir}/profile_table")
-    detail = column_detail(t).join(profile.select("task_id"), "task_id", "left_semi")
-    export_profile_files(profile, detail, f"{work_dir}/export")
-
-    events = load_events(t, outcomes, ids, _durations(spark, seconds)).unionByName(
-        profile_events(t, ids, profile)
-    )
-    log_path = write_events(events, log_dir or f"{work_dir}/logs", started)
-    return LoadRun(outcomes, ids, f"{work_dir}/staging", log_path, store, started, misfits_path)
+    """Run every manifest of ``t`` once, into ``store``; see the module docstring.
+
+    The tables of ``store`` take the place of ``t.target_tables``; nothing may have been
+    derived from ``t`` yet.  ``runs`` names the runs (see ``manifest_runs``), ``log_dir`` the
+    folder for the audit log, by default ``logs`` beside the tables.  With ``set_aside``, bad
+    records do not make a load fail but are left out of it.
+    """
+    times, name = {"started": now()}, uuid.uuid4().hex
+    work = new_run_folder(t.spark, "load")
+    t.override("target_tables", store.target_tables())
+    runs = _kept(runs if runs is not None else manifest_runs(t, name), work, "runs")
+    checked_tasks(t)
+    times["writing"] = now()
+    stats = _kept(write_records(t, store, runs, name, times["started"], set_aside), work, "written")
+    t.override("record_stats", stats)
+    outcomes = _kept(task_outcomes(t).join(runs.select("manifest_id"), "manifest_id", "left_semi"), work, "outcomes")
+    t.override("task_outcomes", outcomes)
+    times["decided"] = now()
+    store = store.loaded(table_changes(outcomes, runs, name))
+    times["published"] = now()
+    events = load_events(outcomes.join(stats.select("task_id", "written_at", "quarantined"), "task_id", "left"), runs, times)
+    if profiled:
+        profile = _kept(file_profile(t).join(runs.select("manifest_id"), "manifest_id", "left_semi"), work, "profile_table")
+        export_profile_files(profile, column_detail(t).join(profile.select("task_id"), "task_id", "left_semi"), f"{work}/export")
+        events = events.unionByName(profile_events(runs, profile, times["published"], now()))
+    events = events.unionByName(end_events(outcomes, runs, times["started"], now()))
+    log_path = write_events(events, log_dir or f"{store.root}/logs", times["started"])
+    return LoadRun(outcomes, runs, log_path, store, name)
 
 
 def run_load_result(run: LoadRun) -> DataFrame:
@@ -391,17 +279,22 @@ def run_load_result(run: LoadRun) -> DataFrame:
 
 
 def lineage_records(run: LoadRun) -> DataFrame:
-    """Every record loaded by a successful task, stamped with run, source file and load time."""
-    spark = run.store.spark
-    s = spark.read.parquet(run.staging_path)
-    return s.select(
-        "target_name",
-        F.col("schema").alias("schema_name"),
-        F.col("table_destination").alias("table_name"),
-        "source_file",
+    """Every record that a successful task of the run loaded, with its run, source file and load time.
+
+    Records that a later task of the run replaced are included.
+    """
+    spark, root = run.store.spark, run.store.root
+    ok = run.outcomes.where("status = 'success'").select(
+        "task_id", "target_name", F.col("schema").alias("schema_name"), F.col("table_destination").alias("table_name"), F.size("columns_name").alias("_n")
+    )
+    rows = spark.read.parquet(f"{root}/records/run={run.name}")
+    cells = [c for c in rows.columns if c.startswith("c") and c[1:].isdigit()]
+    return rows.join(ok, "task_id").select(
+        "target_name", "schema_name", "table_name",
+        F.col("_source_file").alias("source_file"),
         "first_line_no",
-        "task_id",
-        "fields",
-        "execution_id",
-        "load_time",
+        F.col("task_id").cast("long"),
+        F.slice(F.array(*cells), F.lit(1), F.col("_n")).alias("fields"),
+        F.col("_execution_id").alias("execution_id"),
+        F.col("_load_timestamp").alias("load_time"),
     )

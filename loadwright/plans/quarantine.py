@@ -1,73 +1,26 @@
 """Quarantine load: load the good records of each file and set the bad ones aside.
 
-Instead of failing a whole file, each record is checked on its own: wrong field
-count, a value over 255 characters, or bytes invalid in the declared encoding.
-Bad records go to a quarantine table with their reason and raw text; good
-records are staged for loading; per-task counts are logged.
+Instead of failing a whole file, each record is checked on its own: a wrong field count, a
+dangling escape, a value over 255 characters, or bytes invalid in the declared encoding.  Good
+records go into the target tables, bad ones to a quarantine table with their reason and text,
+and the log counts both per task.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from loadwright.operators.outcomes import MAX_VALUE_CHARS, ok_task_records
-from loadwright.plans.load import execution_ids
-from loadwright.sinks.audit_log import event, write_events
+from loadwright.plans.load import LoadRun, run_load
+from loadwright.sinks.saved_tables import SavedTables
 from loadwright.sources.tables import LoaderTables
 
 
-def bad_record_reason(dialect, n_fields, header_count, fields, valid):
-    wrong_count = F.when(dialect == "raw", n_fields < header_count).otherwise(n_fields != header_count)
-    too_long = F.exists(fields, lambda x: F.length(F.rtrim(x)) > MAX_VALUE_CHARS)
-    return (
-        F.when(n_fields.isNull() | F.coalesce(wrong_count, F.lit(False)), F.lit("field_count"))
-        .when(too_long, F.lit("too_long"))
-        .when(~valid, F.lit("bad_encoding"))
-    )
-
-
-def classified_records(t: LoaderTables) -> DataFrame:
-    r = ok_task_records(t)
-    reason = bad_record_reason(F.col("dialect"), F.col("n_fields"), F.col("header_count"), F.col("fields"), F.col("valid"))
-    return r.withColumn("reason", reason)
-
-
-def quarantine_bad_rows(t: LoaderTables) -> DataFrame:
-    """Bad records of every task whose file passes the path checks, with the reason."""
-    return classified_records(t).where(F.col("reason").isNotNull()).select(
-        "task_id", "first_line_no", "reason", "raw_text"
-    )
-
-
-def run_quarantine_load(t: LoaderTables, out_dir: str, log_dir: str | None = None) -> DataFrame:
-    """Write bad records to ``quarantine`` and good ones to ``good_records``; log counts.
-
-    Returns the quarantine table as written.
-    """
-    started = datetime.now()
-    recs = classified_records(t)
-    recs.write.mode("overwrite").partitionBy("task_id").parquet(f"{out_dir}/classified")
-    recs = t.spark.read.parquet(f"{out_dir}/classified")
-    bad = recs.where(F.col("reason").isNotNull()).select("task_id", "first_line_no", "reason", "raw_text")
-    bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    recs.where(F.col("reason").isNull()).select("task_id", "first_line_no", "fields").write.mode(
-        "overwrite"
-    ).parquet(f"{out_dir}/good_records")
-    counts = recs.groupBy("task_id").agg(
-        F.count_if(F.col("reason").isNull()).alias("loaded"), F.count_if(F.col("reason").isNotNull()).alias("quarantined")
+def quarantine_load(t: LoaderTables, store: SavedTables) -> tuple[LoadRun, DataFrame]:
+    """Run every manifest; returns the run and its bad records: (task_id, first_line_no, reason, raw_text)."""
+    run = run_load(t, store, set_aside=True, profiled=False)
+    spark, path = t.spark, f"{run.store.root}/quarantine/run={run.name}"
+    written = spark.read.schema("first_line_no bigint, _problem string, _raw_text string, task_id bigint").parquet(
+        f"{run.store.root}/records/run={run.name}"
     )
-    tasks = t.load_tasks.select("task_id", "manifest_id")
-    ids = execution_ids(t, started.isoformat())
-    ev = counts.join(tasks, "task_id").join(ids, "manifest_id").select(
-        "execution_id",
-        event(
-            "file_success", F.lit(1000) + F.col("task_id") % 1_000_000, execution_id=F.col("execution_id"),
-            rows_inserted=F.col("loaded"), rows=F.col("quarantined"),
-            status=F.lit("quarantine"),
-        ).alias("e"),
-    ).select("execution_id", "e.seq", "e.evento", "e.detalles")
-    write_events(ev, log_dir or f"{out_dir}/logs", started)
-    return t.spark.read.parquet(f"{out_dir}/quarantine")
+    written.where("_problem is not null").selectExpr("task_id", "first_line_no", "_problem AS reason", "_raw_text AS raw_text").write.parquet(path)
+    return run, spark.read.parquet(path)

@@ -9,7 +9,7 @@ Unlike older logs, every payload carries ``execution_id``.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,7 @@ DETAIL_FIELDS = [
     ("error", "string"),
     ("rows", "bigint"),
     ("rows_inserted", "bigint"),
+    ("rows_quarantined", "bigint"),
     ("cantidad", "bigint"),
     ("archivos", "array<string>"),
     ("total_files", "bigint"),
@@ -42,8 +43,11 @@ DETAIL_FIELDS = [
 ]
 
 
-def event(evento: str, seq: Column, **details: Column) -> Column:
-    """One event as a struct ``(seq, evento, detalles)``; unknown keys are rejected."""
+def event(evento: str, at: Column, seq: Column, **details: Column) -> Column:
+    """One event as a struct ``(at, seq, evento, detalles)``; unknown keys are rejected.
+
+    ``at`` is when it happened; events of the same instant are written in order of ``seq``.
+    """
     names = {n for n, _ in DETAIL_FIELDS}
     bad = set(details) - names
     if bad:
@@ -54,33 +58,35 @@ def event(evento: str, seq: Column, **details: Column) -> Column:
             for n, kind in DETAIL_FIELDS
         ]
     )
-    return F.struct(seq.cast("long").alias("seq"), F.lit(evento).alias("evento"), payload.alias("detalles"))
+    return F.struct(
+        at.cast("timestamp_ntz").alias("at"), seq.cast("long").alias("seq"), F.lit(evento).alias("evento"), payload.alias("detalles")
+    )
+
+
+def now() -> datetime:
+    """The current time in UTC, the zone that the jobs' sessions use, without zone."""
+    return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
+def instant(at: datetime) -> Column:
+    return F.lit(at.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
-def log_name(now: datetime) -> str:
-    return now.strftime("log_%Y%m%d_%H%M%S.json")
+def log_name(started: datetime) -> str:
+    return started.strftime("log_%Y%m%d_%H%M%S.json")
 
 
-def write_events(events: DataFrame, log_dir: str, now: datetime | None = None) -> str:
-    """Append events (columns ``execution_id, seq, evento, detalles``) as JSON lines.
+def write_events(events: DataFrame, log_dir: str, started: datetime) -> str:
+    """Append events (columns ``execution_id`` and ``e``, see ``event``) as JSON lines.
 
-    Timestamps are the run's start plus ``seq`` microseconds, so events of a run
-    keep their order.  Returns the written log path.
+    Lines are in order of run, time and ``seq``.  Returns the written log path.
     """
-    now = now or datetime.now()
-    path = f"{log_dir.rstrip('/')}/{log_name(now)}"
-    start = F.lit(now.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
-    ts = F.timestamp_add("MICROSECOND", F.col("seq"), start)
-    lines = events.select(
-        "execution_id",
-        "seq",
-        F.to_json(
-            F.struct(
-                F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("timestamp"),
-                F.col("evento"),
-                F.col("detalles"),
-            )
-        ).alias("value"),
+    path = f"{log_dir.rstrip('/')}/{log_name(started)}"
+    value = F.to_json(
+        F.struct(
+            F.date_format("e.at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("timestamp"), F.col("e.evento"), F.col("e.detalles")
+        )
     )
-    lines.orderBy("execution_id", "seq").select("value").write.mode("append").text(path)
+    lines = events.select("execution_id", F.col("e.at").alias("at"), F.col("e.seq").alias("seq"), value.alias("value"))
+    lines.orderBy("execution_id", "at", "seq").select("value").write.mode("append").text(path)
     return path

@@ -52,6 +52,10 @@ class LoaderTables:
         """Bundle DataFrames built elsewhere (for example in a test or a stream batch)."""
         return cls(spark, "", chunk_lines, frames)
 
+    def with_frames(self, **frames: DataFrame) -> "LoaderTables":
+        """The same inputs with some tables replaced, and nothing derived yet."""
+        return LoaderTables(self.spark, self.folder, self.chunk_lines, self._frames | frames)
+
     def table(self, name: str) -> DataFrame:
         if name in self._frames:
             return self._frames[name]

@@ -5,7 +5,7 @@ import pytest
 from loadwright.operators import outcomes
 from loadwright.plans import load
 from loadwright.session import new_run_folder
-from loadwright.sinks.tables import CatalogStore
+from loadwright.sinks.saved_tables import SavedTables
 
 from .builders import file_rows, make_tables
 
@@ -114,17 +114,18 @@ def test_check_rows(tables):
 
 
 def test_run_load_writes_tables(spark, tables):
-    work = new_run_folder(spark, "test-load")
-    store = CatalogStore(spark, f"{work}/targets", prefix="lwtest")
-    run = load.run_load(tables, store, work)
+    fresh = tables.with_frames()
+    expected = {tuple(r)[:3]: r.final_rows for r in outcomes.table_final_state(fresh).collect()}
+    store = SavedTables.create(spark, new_run_folder(spark, "test-load"), tables.target_tables)
+    run = load.run_load(tables.with_frames(), store)
     result = {r.task_id: r.status for r in load.run_load_result(run).collect()}
     assert result[10] == "success" and result[15] == "file_error"
-    orders = sorted(tuple(r) for r in spark.table(store.name("pg", "public", "orders")).collect())
-    assert orders == [("1", "10"), ("2", "20"), ("3", "30"), ("4", "40")]
-    part = sorted(tuple(r) for r in spark.table(store.name("pg", "public", "part")).collect())
-    assert part == [("1", "bolt"), ("2", "nut")]
-    assert spark.table(store.name("pg", "public", "supplier")).count() == 0
-    assert spark.table(store.name("pg", "public", "ho")).columns == ["h1", "h2"]
+    read = lambda table: sorted(tuple(r) for r in run.store.table("pg", "public", table).collect())
+    assert read("orders") == [("1", "10"), ("2", "20"), ("3", "30"), ("4", "40")]
+    assert read("part") == [("1", "bolt"), ("2", "nut")]
+    assert read("supplier") == []
+    assert run.store.table("pg", "public", "ho").columns == ["h1", "h2"]
+    assert {tuple(r)[:3]: r.row_count for r in run.store.row_counts().collect()} == expected
     events = [r.value for r in spark.read.text(run.log_path).collect()]
     assert any('"evento":"process_complete"' in e and '"status":"PARTIAL"' in e for e in events)
     assert any('"evento":"process_failed"' in e for e in events)

@@ -1,18 +1,25 @@
-"""What a load leaves in the target tables: lineage, typed columns, exact names, failed inserts."""
+"""What loads leave in the target tables: lineage, typed columns, exact names, stopped runs, measured times."""
+
+import json
+from datetime import datetime
 
 import pytest
 
-from loadwright.plans import load
+from loadwright.plans import load, quarantine
 from loadwright.session import new_run_folder, work_root
-from loadwright.sinks.tables import CatalogStore
+from loadwright.sinks.audit_log import now
+from loadwright.sinks.saved_tables import SavedTables, stored_names
 from tests.builders import file_rows, make_tables
 
-FILES = {"/in/typed.csv": b"id;day\n1;2024-01-02\nx;2024-01-03\n", "/in/new.csv": b"a;b\n5;6\n", "/in/bad.csv": b"a;b\n7;8\n"}
+FILES = {
+    "/in/typed.csv": b"id;day\n1;2024-01-02\nx;2024-01-03\n",
+    "/in/new.csv": b"a;b\n5;6\n",
+    "/in/bad.csv": b"a;b\n7;8\n9\n7;8\n",
+}
 
 
-@pytest.fixture()
-def tables(spark):
-    listing, lines = file_rows(FILES)
+def inputs(spark, files=FILES):
+    listing, lines = file_rows(files)
 
     def task(i, file, table, schema):
         return (i, 1, i, None, file, ";", "utf-8", table, schema, True, False, True)
@@ -26,32 +33,88 @@ def tables(spark):
         landing_lines=lines,
         target_tables=[
             (1, "pg", "s", "typed", ["id", "day"], ["integer", "date"], 0),
-            (2, "pg", "S", "t", ["a", "b"], ["varchar(255)", "varchar(255)"], 0),
+            (2, "pg", "S", "t", ["a", "b"], ["varchar(255)", "varchar(255)"], 4),
         ],
     )
 
 
-class OneTableFails(CatalogStore):
-    def insert(self, target, schema, table, rows, overwrite):
-        if table == "broken":
-            raise OSError("disk full")
-        super().insert(target, schema, table, rows, overwrite)
+def new_store(spark, tables):
+    return SavedTables.create(spark, new_run_folder(spark, "test-targets"), tables.target_tables)
+
+
+@pytest.fixture(scope="module")
+def loaded(spark):
+    tables = inputs(spark)
+    before = now()
+    run = load.run_load(tables, new_store(spark, tables))
+    return run, before, now()
 
 
-def test_tables_after_a_load_with_lineage(spark, tables):
-    work = new_run_folder(spark, "test-targets")
-    store = OneTableFails(spark, f"{work}/targets", prefix="lwt" + work[-6:])
-    run = load.run_load(tables, store, work, lineage=True)
-    read = lambda schema, table: [tuple(r) for r in spark.table(store.name("pg", schema, table)).collect()]
-    typed = sorted(read("s", "typed"), key=str)
+def test_tables_after_a_load(loaded):
+    run, _, _ = loaded
+    typed = sorted((tuple(r) for r in run.store.table("pg", "s", "typed", lineage=True).collect()), key=str)
     assert [(r[0], str(r[1]), r[3]) for r in typed] == [(1, "2024-01-02", "/in/typed.csv"), (None, "2024-01-03", "/in/typed.csv")]
     assert all(r[2] and r[4] for r in typed)
-    misfits = spark.read.parquet(run.misfits_path).select("task_id", "first_line_no", "position", "value").collect()
-    assert [tuple(r) for r in misfits] == [(1, 2, 0, "x")]
-    assert store.name("pg", "s", "t") != store.name("pg", "S", "t")
-    assert [r[:2] for r in read("s", "t")] == [r[:2] for r in read("S", "t")] == [("5", "6")]
+    assert [tuple(r) for r in run.store.misfits("pg", "s", "typed").collect()] == [(1, 2, 1, "x")]
+    assert run.store.misfits("pg", "S", "t").collect() == []
+    assert run.store.table("pg", "s", "t").collect() == run.store.table("pg", "S", "t").collect() == [("5", "6")]
+    assert {(r.schema_name, r.table_name): r.row_count for r in run.store.row_counts().collect()} == {
+        ("s", "typed"): 2, ("s", "t"): 1, ("S", "t"): 5, ("s", "broken"): 0,
+    }
     status = {r.task_id: (r.status, r.rows_inserted) for r in load.run_load_result(run).collect()}
     assert status == {1: ("success", 2), 2: ("success", 1), 3: ("success", 1), 4: ("file_error", 0)}
+    stamped = load.lineage_records(run).collect()
+    assert {(r.task_id, r.first_line_no, tuple(r.fields)) for r in stamped} == {
+        (1, 1, ("1", "2024-01-02")), (1, 2, ("x", "2024-01-03")), (2, 1, ("5", "6")), (3, 1, ("5", "6")),
+    }
+
+
+def test_events_match_the_run(spark, loaded):
+    run, before, after = loaded
+    events = [json.loads(r.value) for r in spark.read.text(run.log_path).collect()]
+    at = [datetime.fromisoformat(e["timestamp"]) for e in events]
+    assert at == sorted(at) and before <= at[0] and at[-1] <= after
+    assert (events[0]["evento"], events[-1]["evento"]) == ("process_start", "process_complete")
+    ids = {r.execution_id for r in run.runs.collect()}
+    assert {e["detalles"]["execution_id"] for e in events} == ids
+    loads = {e["detalles"]["destination_table"] + e["detalles"]["schema"]: e for e in events if e["evento"] in ("file_success", "file_error")}
+    assert {k: e["detalles"].get("rows_inserted") for k, e in loads.items()} == {"typeds": 2, "ts": 1, "tS": 1, "brokens": None}
+    assert loads["brokens"]["detalles"]["error"] == "rejected_rows"
+    whole = (after - before).total_seconds()
+    assert all(0 < e["detalles"]["duration_seconds"] < whole for e in loads.values())
+    done = events[-1]["detalles"]
+    assert (done["status"], done["total_tasks"], done["successful_tasks"], done["total_rows"]) == ("PARTIAL", 4, 3, 4)
+    assert 0 < done["duration_seconds"] <= whole
+
+
+def test_a_run_that_stops_leaves_the_tables_alone(spark, monkeypatch):
+    tables = inputs(spark)
+    store = new_store(spark, tables)
+    monkeypatch.setattr(SavedTables, "_write", lambda *_: (_ for _ in ()).throw(OSError("disk full")))
+    with pytest.raises(OSError, match="disk full"):
+        load.run_load(tables, store)
+    again = SavedTables(spark.newSession(), store.root)
+    assert again.version == 0 and again.records().count() == 0
+    assert again.table("pg", "S", "t").count() == 0
+
+
+def test_good_records_load_and_bad_ones_are_set_aside(spark):
+    # Made-up records: one short, one too long, one with a byte that is not UTF-8.
+    files = FILES | {"/in/bad.csv": b"a;b\n7;8\n9\n" + b"x" * 256 + b";1\n\xff;2\n7;8\n"}
+    tables = inputs(spark, files)
+    run, bad = quarantine.quarantine_load(tables, new_store(spark, tables))
+    assert sorted(tuple(r) for r in bad.collect()) == [
+        (4, 2, "field_count", "9"), (4, 3, "too_long", "x" * 256 + ";1"), (4, 4, "bad_encoding", "�;2"),
+    ]
+    assert run.store.table("pg", "s", "broken").collect() == [("7", "8"), ("7", "8")]
+    logged = [json.loads(r.value)["detalles"] for r in spark.read.text(run.log_path).collect() if "file_success" in r.value]
+    assert {(d["destination_table"], d["rows_inserted"], d["rows_quarantined"]) for d in logged} == {
+        ("typed", 2, 0), ("t", 1, 0), ("broken", 2, 3),
+    }
+
+
+def test_stored_names():
+    assert stored_names(["a", "A", "", "a_2", "_source_file"]) == ["a", "A_2", "col_3", "a_2_2", "_source_file_2"]
 
 
 def test_a_cluster_needs_a_shared_folder():
