@@ -26,6 +26,7 @@ from loadwright.plans import audit as audit_plans
 from loadwright.plans import load as load_plans
 from loadwright.plans import profile as profile_plans
 from loadwright.plans import quarantine as quarantine_plans
+from loadwright.plans import reruns, typed
 from loadwright.session import configure, new_run_folder
 from loadwright.sinks.saved_tables import SavedTables
 from loadwright.sources import audit
@@ -256,6 +257,36 @@ def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine_plans.quarantine_load(t, _new_store(t))[1]
 
 
+def rerun_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Run all manifests, then again in a new session on the tables that the first run left."""
+    t = tables(spark, folder)
+    store = _new_store(t)
+    first = load_plans.run_load(t, store, profiled=False).store.version
+    later = spark.newSession()
+    second = load_plans.run_load(tables(later, folder), SavedTables(later, store.root), profiled=False).store.version
+    return reruns.growth(SavedTables(spark, store.root), store.version, first, second)
+
+
+def undo_run(spark: SparkSession, folder: str, manifest_id: int | None = None) -> DataFrame:
+    t = tables(spark, folder)
+    return reruns.undo_run(load_plans.run_load(t, _new_store(t), profiled=False), manifest_id)[1]
+
+
+def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return reruns.incremental_load(t, _new_store(t))[1]
+
+
+def resume_load(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return reruns.resume_load(t, _new_store(t))[1]
+
+
+def typed_tables(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return typed.typed_tables(load_plans.run_load(t, _new_store(t), profiled=False).store)[1]
+
+
 def run_report(spark: SparkSession, folder: str) -> DataFrame:
     t = tables(spark, folder)
     return audit_plans.run_report(t, _new_store(t))

@@ -207,7 +207,8 @@ def duplicate_records(t: LoaderTables) -> DataFrame:
     )
 
 
-def _fits(value: Column) -> dict[str, Column]:
+def type_checks(value: Column) -> dict[str, Column]:
+    """Whether a trimmed text fits each type, narrowest first."""
     date = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
     real_day = F.try_to_date(F.substring(value, 1, 10), "yyyy-MM-dd").isNotNull()
     return {
@@ -223,7 +224,7 @@ def column_type_inference(t: LoaderTables) -> DataFrame:
     """The narrowest type every value of a column fits: integer, decimal, date, timestamp or text."""
     v = column_values(t).select("task_id", "position", F.btrim("value").alias("v"))
     v = v.where(F.col("v").isNotNull() & (F.col("v") != "") & ~F.col("v").isin(*NULL_MARKERS))
-    fits = _fits(F.col("v"))
+    fits = type_checks(F.col("v"))
     per = v.groupBy("task_id", "position").agg(
         F.count(F.lit(1)).alias("checked_values"),
         *[F.count_if(~c).alias(f"_miss_{k}") for k, c in fits.items()],
