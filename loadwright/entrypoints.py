@@ -395,13 +395,16 @@ def _as_stream_source(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parque[t]"
 
 
-def stream_audit_counts(spark: SparkSession, folder: str) -> DataFrame:
-    work = new_run_folder(spark, "audit-stream")
+def stream_audit_counts(spark: SparkSession, folder: str, progress: str | None = None) -> DataFrame:
+    """``progress`` is a folder that keeps the stream's place from call to call."""
     source = _as_stream_source(folder, "audit_lines")
-    return audit_stream.stream_audit_counts(spark, source, f"{work}/totals", f"{work}/checkpoint")
+    return audit_stream.stream_audit_counts(configure(spark), source, progress or new_run_folder(spark, "audit-stream"))
 
 
-def stream_landing_load(spark: SparkSession, folder: str) -> DataFrame:
-    work = new_run_folder(spark, "landing-stream")
+def stream_landing_load(
+    spark: SparkSession, folder: str, progress: str | None = None, store: SavedTables | None = None
+) -> DataFrame:
+    """``progress`` and ``store`` keep the stream's place and the target tables from call to call."""
+    t = tables(spark, folder)
     source = _as_stream_source(folder, "landing_lines")
-    return landing_stream.stream_landing_load(tables(spark, folder), source, work)
+    return landing_stream.stream_landing_load(t, store or _new_store(t), source, progress or new_run_folder(spark, "landing-stream"))[1]

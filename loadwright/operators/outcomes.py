@@ -40,16 +40,15 @@ def record_problem(dialect: Column, n_fields: Column, header_count: Column, fiel
     )
 
 
-def ok_task_records(t: LoaderTables) -> DataFrame:
-    """Records of tasks whose path check passed, in each target's dialect, with header count."""
+def records_of(t: LoaderTables, tasks: DataFrame) -> DataFrame:
+    """Records of ``tasks`` (rows of ``checked_tasks``) in each target's dialect, with header count."""
+    heads = landing.file_headers(t).select("task_id", F.col("columns_count").alias("header_count"))
+    return task_records(t, tasks).join(heads, "task_id", "left")
 
-    def build() -> DataFrame:
-        tasks = checked_tasks(t).where(F.col("status") == "ok")
-        recs = task_records(t, tasks)
-        heads = landing.file_headers(t).select("task_id", F.col("columns_count").alias("header_count"))
-        return recs.join(heads, "task_id", "left")
 
-    return t.memo("ok_task_records", build)
+def ok_task_records(t: LoaderTables) -> DataFrame:
+    """Records of all tasks whose path check passed."""
+    return t.memo("ok_task_records", lambda: records_of(t, checked_tasks(t).where(F.col("status") == "ok")))
 
 
 def check_rows(t: LoaderTables) -> DataFrame:

@@ -1,11 +1,10 @@
 """Per-run totals kept up to date from a stream of audit lines.
 
-Lines may arrive late and more than once.  Identical lines count once: the
-stream keeps the set of seen line texts in its state store
-(``dropDuplicates``), so a line seen in an earlier micro-batch, or before a
-restart, is never counted again.  The totals are a streaming aggregation in
-complete mode; each micro-batch replaces the result table.  Progress and state
-live in the checkpoint folder, so a restarted query resumes where it stopped.
+Lines may arrive late and more than once.  Identical lines count once, however far apart they
+arrive, so the stream has to remember every line it has seen; it keeps 16 bytes of each, a hash,
+not its text.  The totals are a streaming aggregation in complete mode.  Each micro-batch writes
+them to a folder named by its id: a batch repeated after a stop replaces its own output.  The
+stream's place and state live in the same progress folder, so a restart goes on from there.
 """
 
 from __future__ import annotations
@@ -32,30 +31,23 @@ def run_totals(events: DataFrame) -> DataFrame:
 
 
 def stream_audit_counts(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, source: str, progress: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Process every audit line available under ``source`` (Parquet files of
-    ``log_path, line_no, line``) and return the per-run totals written to ``output``.
+    """Count every audit line that has arrived under ``source`` (Parquet files of
+    ``log_path, line_no, line``) since the last call with the same ``progress`` folder.
+
+    Returns the totals of all lines so far.
     """
     reader = spark.readStream.schema(AUDIT_LINE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.parquet(source).dropDuplicates(["line"])
-    totals = run_totals(parse_events(lines))
-
-    def replace_result(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
-
-    query = (
-        totals.writeStream.outputMode("complete")
-        .foreachBatch(replace_result)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return spark.read.parquet(output)
+    events = parse_events(reader.parquet(source)).withColumn("_seen", F.unhex(F.md5("line")))
+    needed = events.select("_seen", "execution_id", "evento", "rows_inserted")
+
+    def write_totals(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{progress}/totals/batch={batch_id}")
+
+    query = run_totals(needed.dropDuplicates(["_seen"])).writeStream.outputMode("complete").foreachBatch(write_totals)
+    query.option("checkpointLocation", f"{progress}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    totals = spark.read.parquet(f"{progress}/totals")
+    return totals.where(F.col("batch") == totals.agg(F.max("batch")).first()[0]).drop("batch")
