@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from loadwright.session import new_run_folder
 
 BLOCK = 256
+#: Bits of the filter of ``likely_rows``, at most a million broadcast rows of 64 bits.
+SLOTS = 1 << 26
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -26,6 +28,19 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.parquet(folder)
 
 
+def likely_rows(rows: DataFrame, keys: DataFrame, columns: list[str]) -> DataFrame:
+    """``rows`` but for most whose ``columns`` are not in ``keys``, without moving any.
+
+    A join with ``keys`` must follow, which drops the false hits.  The filter has a fixed size;
+    with very many keys it lets more rows pass.
+    """
+    slot = F.pmod(F.xxhash64(*columns), F.lit(SLOTS))
+    bit = F.expr("shiftleft(1L, cast(_slot % 64 AS int))")
+    words = keys.select(slot.alias("_slot")).groupBy(F.expr("_slot div 64").alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.withColumn("_slot", slot).withColumn("_word", F.expr("_slot div 64")).join(F.broadcast(stored(words)), "_word")
+    return marked.where(F.col("_bits").bitwiseAND(bit) != 0).select(rows.columns)
+
+
 def shared_buckets(buckets: DataFrame) -> DataFrame:
     """Members of buckets that hold two items or more: (grp, n, id) from (id, buckets).
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.functions.components import connected_components
-from loadwright.llm.groups import forest, in_blocks, shared_buckets, sides, stored
+from loadwright.llm.groups import forest, in_blocks, likely_rows, shared_buckets, sides, stored
 from loadwright.llm.shingles import SHINGLE_WORDS, MinHash, overlaps, set_keys, shingle_hashes, shingle_sets, slices
 from loadwright.session import new_run_folder
 
@@ -141,7 +141,8 @@ def similar_documents(
 
     sized = candidates.join(candidates.groupBy("component").agg(F.count(F.lit(1)).alias("n")), "component")
     wanted = sized.join(distinct, "id").select("id", "copies", "n", F.col("component").alias("grp"), F.col("copy_of").alias("doc"), "version")
-    texts = source.join(stored(wanted), ["doc", "version"]).dropDuplicates(["id"]).drop("doc", "version")
+    wanted = stored(wanted)
+    texts = likely_rows(source, wanted, ["doc", "version"]).join(wanted, ["doc", "version"]).dropDuplicates(["id"]).drop("doc", "version")
     found = stored(in_blocks(texts).groupBy("grp", "pair").applyInArrow(verified, "a long, b long, links long"))
 
     links = found.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
