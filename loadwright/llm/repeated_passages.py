@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.functions.components import connected_components
-from loadwright.llm.groups import forest, in_blocks, shared_buckets, sides, stored
+from loadwright.llm.groups import forest, in_blocks, likely_rows, shared_buckets, sides, stored
 from loadwright.llm.shingles import SHINGLE_WORDS, MinHash, overlaps, sampled_runs, set_keys, shingle_hashes, shingle_sets, slices, word_hashes
 from loadwright.session import new_run_folder
 
@@ -95,7 +95,8 @@ def repeated_passages(
     wanted = stored(members.select("id").distinct())
     # Paragraphs with one key have one shingle set, so any of their texts will do.
     texts = paragraphs.select("paragraph").mapInArrow(texts_by_key, "id long, paragraph string")
-    texts = members.join(texts.join(wanted, "id", "left_semi").dropDuplicates(["id"]), "id")
+    texts = likely_rows(texts, wanted, ["id"]).join(wanted, "id", "left_semi").dropDuplicates(["id"])
+    texts = members.join(texts, "id")
     links = connected_components(in_blocks(texts).groupBy("grp", "pair").applyInArrow(verified, "a long, b long"))
     clusters = first.join(links, "id", "left").withColumn("cluster", F.coalesce("component", "id"))
     kept = clusters.groupBy("cluster").agg(F.min("place").alias("kept"), F.sum("copies").alias("n")).where("n > 1")
@@ -137,7 +138,8 @@ def repeated_strings(docs: DataFrame, min_words: int = MIN_WORDS, sure_words: in
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     found = stored(texts.mapInArrow(runs, "doc long, at int, line int, start int, id long"))
     first = found.groupBy("id").agg(F.min(F.struct("doc", "at", "line")).alias("first"), F.count(F.lit(1)).alias("n"))
-    repeated = found.join(stored(first.where("n > 1").drop("n")), "id")
+    first = stored(first.where("n > 1").drop("n"))
+    repeated = likely_rows(found, first, ["id"]).join(first, "id")
     # A run that overlaps its first place, as in "ha ha ha", is no copy of it.
     return repeated.where((F.col("doc") != F.col("first.doc")) | (F.col("at") >= F.col("first.at") + min_words)).select(
         F.col("doc").alias("doc_id"), "line", "start", (F.col("start") + min_words).alias("end"),
