@@ -156,13 +156,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names = [x.split()[0] for x in schema.split(", ")]
             for batch in batches:
-                for start, texts in slices(batch.column(1), 16_000_000):
-                    words, bounds = [], [np.zeros(1, np.int64)]
-                    for _, part in slices(texts):
-                        found, at = word_hashes(part)
-                        words.append(found)
-                        bounds.append(at[1:] + bounds[-1][-1])
-                    rows = list(items.matches(np.concatenate(words), np.concatenate(bounds)))
+                for start, texts in slices(batch.column(1)):
+                    rows = list(items.matches(*word_hashes(texts)))
                     ids = batch.column(0).slice(start, len(texts)).take(pa.array([r[0] for r in rows], pa.int64()))
                     columns = [pa.array([r[k] for r in rows], pa.int64()) for k in range(1, 5)]
                     yield pa.RecordBatch.from_arrays([ids, *columns], names)
