@@ -16,6 +16,7 @@ A NULL or empty page, or one with boilerplate only, has the empty text.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from math import e, log
@@ -59,13 +60,16 @@ class _Page(HTMLParser):
         self.tags, self.parents, self.last = ["body"], [-1], [0]
         self.chars, self.link_chars, self.below, self.links = [0], [0], [0], [0]
         self.open = [0]
+        #: Depths in ``open`` of each tag's elements, and of all that are not inline.
+        self.depths: defaultdict[str, list[int]] = defaultdict(list)
+        self.block_depths: list[int] = []
         self.dropped: int | None = None
         self.doubtful: dict[int, set[str]] = {}
         self.block = 0
         self.pieces: list[tuple[int, int, str]] = []
 
     def _boilerplate(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        inside = any(self.tags[i] in _ARTICLE for i in self.open)
+        inside = any(self.depths[x] for x in _ARTICLE)
         if tag in _DROPPED or (tag == "header" and not inside):
             return True
         given = {k: v or "" for k, v in attrs}
@@ -92,8 +96,12 @@ class _Page(HTMLParser):
             self.last[node] = len(self.tags) - 1
             if self.dropped == node:
                 self.dropped = None
+            if node:
+                self.depths[self.tags[node]].pop()
             if self.tags[node] not in _INLINE:
                 self.block += 1
+                if node:
+                    self.block_depths.pop()
         del self.open[depth:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -105,19 +113,17 @@ class _Page(HTMLParser):
             return
         if tag not in _INLINE:
             ends = _CLOSES.get(tag, set()) | {"p"}
-            for depth in range(len(self.open) - 1, 0, -1):
-                name = self.tags[self.open[depth]]
-                if name in ends:
-                    self._close_to(depth)
-                    break
-                if name not in _INLINE:
-                    break
+            if self.block_depths and self.tags[self.open[self.block_depths[-1]]] in ends:
+                self._close_to(self.block_depths[-1])
             self.block += tag not in _SPACED
         node = len(self.tags)
         self.tags.append(tag)
         self.parents.append(self.open[-1])
         for values in (self.last, self.chars, self.link_chars, self.below, self.links):
             values.append(0)
+        self.depths[tag].append(len(self.open))
+        if tag not in _INLINE:
+            self.block_depths.append(len(self.open))
         self.open.append(node)
         if self.dropped is None:
             if self._boilerplate(tag, attrs):
@@ -130,12 +136,10 @@ class _Page(HTMLParser):
             self.handle_data(" ")
 
     def handle_endtag(self, tag: str) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.tags[self.open[depth]] == tag:
-                self._close_to(depth)
-                return
-            if tag in _INLINE and self.tags[self.open[depth]] not in _INLINE:
-                return
+        depth = self.depths[tag][-1] if self.depths[tag] else 0
+        # An inline end tag does not reach out of the block that it stands in.
+        if depth and (tag not in _INLINE or not self.block_depths or depth > self.block_depths[-1]):
+            self._close_to(depth)
 
     def handle_data(self, data: str) -> None:
         if self.dropped is None:
@@ -143,7 +147,7 @@ class _Page(HTMLParser):
             self.pieces.append((self.block, node, data))
             size = len(data.strip())
             self.chars[node] += size
-            if any(self.tags[i] == "a" for i in self.open):
+            if self.depths["a"]:
                 self.link_chars[node] += size
 
 

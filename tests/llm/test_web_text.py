@@ -1,5 +1,7 @@
 """Main text of small hand-written pages."""
 
+import time
+
 import pytest
 
 from loadwright.llm.web_text import extracted, main_text
@@ -43,6 +45,14 @@ def test_pages_without_text(html):
     assert main_text(html) == ""
 
 
+@pytest.mark.parametrize("opened, closed", [("<div>", ""), ("<b>", "</i>"), ("<i><div><b>", "</i>"), ("<a>", "</section>")])
+def test_deep_pages_take_linear_time(opened, closed):
+    html = f"<p>start</p>{f'{opened}x ' * 60_000}{closed * 60_000}"
+    start = time.process_time()
+    assert main_text(html).count("x") == 60_000
+    assert time.process_time() - start < 20
+
+
 def test_rows_keep_their_number(spark):
     rows = [(1, None, None, "x"), (1, "u", "<p>a b</p>", "x"), (None, "u", "<p>" + "é " * 100_000, "x")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
