@@ -55,7 +55,7 @@ _COUNTS = rf"""
 def text_counts(docs: DataFrame) -> DataFrame:
     """(doc_id, lang, source, counts...) of every row of ``docs``."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    trimmed = F.regexp_replace(text, rf"^[{SPACE}]+|[{SPACE}]+\z", "")
+    trimmed = F.btrim(text, F.lit(" \t\n\x0b\x0c\r"))
     words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, rf"[{SPACE}]+"))
     named = docs.select(
         "doc_id",
@@ -127,19 +127,24 @@ def with_outliers(counts: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > REPEATED_PERCENT * F.col("n_words"))
     rows = stored(counts.withColumn("base_failed", failed), "counts")
     sound = rows.where("not base_failed").groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"))
-    by_lang = sound.groupBy(F.col("lang").alias("same_lang")).agg(F.sum(F.when(F.col("n") < MIN_GROUP, F.col("n")).otherwise(0)).alias("rest"))
-    group = F.when(F.col("n") >= MIN_GROUP, F.xxhash64("lang", "source", F.lit(1))).when(
-        F.col("rest") >= MIN_GROUP, F.xxhash64("lang", F.lit(2))
-    ).otherwise(F.lit(0))
-    groups = sound.join(by_lang, F.col("lang").eqNullSafe(F.col("same_lang")))
-    groups = groups.select(F.col("lang").alias("own_lang"), F.col("source").alias("own_source"), group.alias("grp"))
+    langs = sound.groupBy(F.col("lang").alias("same_lang")).agg(F.sum("n").alias("lang_n"), F.min("n").alias("least_n"))
+    groups = sound.join(langs, F.col("lang").eqNullSafe(F.col("same_lang")))
+    # A group with too few texts is judged by all texts of its language, or by all texts.
+    own_group, lang_group, all_group = F.xxhash64("lang", "source", F.lit(1)), F.xxhash64("lang", F.lit(2)), F.lit(0).cast("long")
+    enough, lang_enough = F.col("n") >= MIN_GROUP, F.col("lang_n") >= MIN_GROUP
+    group = F.when(enough, own_group).when(lang_enough, lang_group).otherwise(all_group)
+    any_small = F.lit(not langs.where(F.col("lang_n") < MIN_GROUP).isEmpty())
+    # The estimates that a group's texts take part in: its own, and wider ones that some group needs.
+    feeds = F.array(F.when(enough, own_group), F.when(lang_enough & (F.col("least_n") < MIN_GROUP), lang_group), F.when(any_small, all_group))
+    groups = groups.select(F.col("lang").alias("own_lang"), F.col("source").alias("own_source"), group.alias("grp"), F.array_compact(feeds).alias("feeds"))
     own = F.col("lang").eqNullSafe(F.col("own_lang")) & F.col("source").eqNullSafe(F.col("own_source"))
     z = [F.col(f"z{i}") for i in range(_P)]
     rows = stored(
         rows.join(groups, own, "left").drop("own_lang", "own_source").selectExpr("*", *[f"{x} AS z{i}" for i, (x, _) in enumerate(_STATISTICS)]),
         "rows",
     )
-    judged = rows.where("not base_failed").select("grp", *z, F.explode(F.array(F.lit(0), F.lit(1))).alias("start"))
+    members = rows.where("not base_failed").select(F.explode("feeds").alias("grp"), *z)
+    judged = members.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("start"))
 
     # Two starts: medians with median absolute deviations, and means with standard deviations.
     middle = judged.groupBy("grp", "start").agg(
@@ -171,7 +176,7 @@ def with_outliers(counts: DataFrame) -> DataFrame:
     best = estimates.groupBy("grp").agg(F.min_by(F.struct(*[c for c in estimates.columns if c != "grp"]), F.struct("size", "start")).alias("e"))
     best = best.select("grp", "e.*").drop("start", "size")
     placed = rows.join(best, "grp", "left").withColumn("d", F.when(~F.col("base_failed"), _distance(z)))
-    scale = stored(placed.where("d is not null").groupBy("grp").agg(F.percentile_approx("d", 0.5).alias("middle")), "scale")
+    scale = stored(members.join(best, "grp").withColumn("d", _distance(z)).groupBy("grp").agg(F.percentile_approx("d", 0.5).alias("middle")), "scale")
     consistent = F.greatest(F.col("middle") / CHI2_MEDIAN, F.lit(1.0))
     return placed.join(scale, "grp", "left").withColumn("distance", F.col("d") / consistent).select(*counts.columns, "base_failed", "distance")
 

@@ -3,7 +3,7 @@
 import random
 import re
 
-from loadwright.llm.quality_rules import quality_rules
+from loadwright.llm.quality_rules import quality_rules, text_counts
 
 
 def counts(text):
@@ -33,5 +33,21 @@ def test_counts_and_outliers(spark):
     assert not got[307].kept and not got[308].kept and not got[300].kept
 
 
+def test_small_groups_are_judged_by_their_language(spark):
+    rng = random.Random(5)
+    sentence = lambda n: " ".join("".join(rng.choices("aeinrst", k=rng.randint(2, 9))) for _ in range(n)).capitalize()
+    rows = [(i, sentence(60), "en", "big") for i in range(200)]
+    rows += [(200, sentence(60).replace(" ", "### "), "en", "tiny"), (201, sentence(60), "en", "tiny")]
+    rows += [(202, sentence(60).upper(), "de", None), (203, sentence(60), "de", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in quality_rules(docs).collect() if not r.kept} == {200, 202}
+
+
+def test_long_white_space(spark):
+    docs = spark.createDataFrame([(1, "a" + " " * 1_000_000 + "b\n" + "\t" * 1_000_000 + "c")], "doc_id long, text string")
+    got = text_counts(docs.selectExpr("*", "'en' AS lang", "'' AS source")).collect()
+    assert [(r.n_words, r.word_chars) for r in got] == [(3, 3)]
+
+
 def test_empty_table(spark):
     assert quality_rules(spark.createDataFrame([], "doc_id long, text string, lang string, source string")).count() == 0
