@@ -9,8 +9,8 @@ Windows are laid where a document shares three words in a row with an item, at t
 in both.  At most a fifth of an item's words may differ, and then at least three in a row are
 left between two edits, so no match is without such a window.
 
-Items of fewer than ``MIN_ITEM_WORDS`` words say too little to prove a leak and are ignored, as
-are NULL items.  NULL and empty texts have no leaks.  Items are searched for in blocks, so
+Items of three to seven words are found where they stand unchanged.  Those of one or two words
+say too little to prove a leak and are ignored, as are NULL items.  NULL and empty texts have no leaks.  Items are searched for in blocks, so
 their number is not limited.
 """
 
@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 from loadwright.llm.groups import stored
 from loadwright.llm.shingles import mix, slices, word_hashes
 
-MIN_ITEM_WORDS = 8
 SEED_WORDS = 3
+#: Items of fewer words than this, but at least SEED_WORDS, are found only where they stand unchanged.
+EDITED_ITEM_WORDS = 8
 MAX_EDITS = 0.2
 #: Items searched for in one pass, and candidate windows embedded at a time.
 ITEMS_A_PASS, WINDOWS_A_STEP = 20_000, 50_000
@@ -84,7 +85,7 @@ class _Items:
 
     def __init__(self, ids: list[int], texts: list[str]) -> None:
         words, at = word_hashes(pa.array(texts, pa.string()))
-        kept = np.flatnonzero(np.diff(at) >= MIN_ITEM_WORDS)
+        kept = np.flatnonzero(np.diff(at) >= SEED_WORDS)
         self.ids = np.array(ids, np.int64)[kept]
         self.sizes = np.diff(at)[kept]
         self.words = np.zeros((len(kept), int(self.sizes.max(initial=1))), np.uint64)
@@ -126,10 +127,12 @@ class _Items:
             at = start[:, None] + column
             inside = (column < self.sizes[item][:, None]) & (at < bounds[text + 1][:, None])
             window = np.where(inside, words[np.minimum(at, len(words) - 1)], np.uint64(0))
-            near = (embedding_keys(window) == self.keys[item]).any(axis=1)
+            near = (window == self.words[item]).all(axis=1)
+            edited = np.flatnonzero(~near & (self.sizes[item] >= EDITED_ITEM_WORDS))
+            near[edited] = (embedding_keys(window[edited]) == self.keys[item[edited]]).any(axis=1)
             for t, i, s in zip(text[near], item[near], start[near], strict=True):
                 size = int(self.sizes[i])
-                most = int(MAX_EDITS * size)
+                most = int(MAX_EDITS * size) if size >= EDITED_ITEM_WORDS else 0
                 first, end = max(int(bounds[t]), s - most), min(int(bounds[t + 1]), s + size + most)
                 cost, left, right = edits(self.words[i, :size], words[first:end])
                 span = (int(t), int(i), int(first + right))

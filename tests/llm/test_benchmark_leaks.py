@@ -51,3 +51,9 @@ def test_finds_planted_passages(spark):
     assert len([r for r in got if r.doc_id is None]) == 1
     assert without_leaks(docs, benchmark).count() == len(rows) - len({d for d, _ in planted})
     assert benchmark_leaks(docs.limit(0), benchmark).count() == benchmark_leaks(docs, benchmark.limit(0)).count() == 0
+
+
+def test_short_items_are_found_unchanged(spark):
+    docs = spark.createDataFrame([(1, "so who wrote the blue book then"), (2, "who wrote a blue book"), (3, "who wrote the blue")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, "Who wrote the blue book?".lower().strip("?")), (8, "wrote the")], "item_id long, text string")
+    assert [tuple(r) for r in benchmark_leaks(docs, benchmark).collect()] == [(1, 7, 1, 6, 0)]
