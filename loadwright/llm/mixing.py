@@ -148,10 +148,13 @@ def mixed_texts(docs: DataFrame, seed: int = 1) -> DataFrame:
     """``docs`` that the mix takes words of, with taken, whole and spans.
 
     ``text`` holds the words that the mix takes, repeated ones as often as it takes them;
-    ``n_chars`` is counted anew where a text changes.
+    ``n_chars`` is counted anew where a text changes.  Rows are told apart by doc_id and text,
+    so rows without doc_id take part like others.
     """
-    plan = mixed(docs, seed).where("taken > 0 and doc_id is not null").select("doc_id", "taken", "whole", "spans")
-    out = docs.drop("taken", "whole", "spans").join(plan.dropDuplicates(["doc_id"]), "doc_id")
+    key = F.xxhash64("doc_id", F.col("text").cast("string"))
+    plan = mixed(docs.withColumn("doc_id", key), seed).where("taken > 0")
+    plan = plan.select(F.col("doc_id").alias("_row"), "taken", "whole", "spans").dropDuplicates(["_row"])
+    out = docs.drop("taken", "whole", "spans").withColumn("_row", key).join(plan, "_row").drop("_row")
     same = (F.col("whole") == 1) & (F.size("spans") == 0)
     columns = out.columns
     out = out.withColumn("_taken", F.when(same, F.col("text")).otherwise(_taken_text(F.col("text").cast("string"))))

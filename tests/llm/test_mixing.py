@@ -64,3 +64,10 @@ def test_returned_texts_hold_the_words_of_the_mix(spark):
     goals = {r.source: r.target for r in mixed(docs).select("source", "target").distinct().collect()}
     assert all(abs(words[s] - goals[s]) <= 128 for s in goals)
     assert {r.whole for r in got} >= {0, 1}
+
+
+def test_rows_without_id_and_repeated_ids(spark):
+    rows = [(None, "a " * 300, "s"), (None, "b " * 400, "s"), (5, "c " * 500, "s"), (5, "d " * 600, "s")]
+    got = mixed_texts(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert sorted((r.doc_id or 0, r.text[0]) for r in got) == [(0, "a"), (0, "b"), (5, "c"), (5, "d")]
+    assert abs(sum(len(r.text.split()) for r in got) - 1800) <= 128
