@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from loadwright.operators import scans
 from loadwright.sources import landing
+from loadwright.sources.dialects import quoted_records
 
 from . import brute_force as bf
 from .builders import file_rows, make_tables
@@ -132,3 +133,20 @@ def test_multiline_statistics(spark):
     assert stats[112].multiline_records == 2 and stats[112].max_lines_per_record == 6
     assert stats[111].unclosed_quote is True
     assert stats[100].max_lines_per_record == 1
+
+
+def test_quoted_lines_that_compress_well_stay_spread_over_tasks(spark):
+    listing, lines = file_rows({"/in/same.csv": b"a;b\n" + b'1;"x"\n' * 2000})
+    t = make_tables(
+        spark,
+        chunk_lines=100,
+        load_targets=[("pg", "postgres", "public", None, None, "INFO")],
+        manifests=[(1, "m", "pg", "/in", None, ";", True, False, True)],
+        load_tasks=[(100, 1, 0, "t", "/in/same.csv", ";", "utf8", "tbl", "public", True, False, True)],
+        landing_files=listing,
+        landing_lines=lines,
+    )
+    records = quoted_records(t, landing.read_specs(t, landing.checked_tasks(t)))
+    parts = [r.part for r in records.select(F.spark_partition_id().alias("part")).collect()]
+    assert len(parts) == 2001
+    assert len(set(parts)) > 1
