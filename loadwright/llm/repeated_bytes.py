@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import sha256
-from itertools import groupby
+from itertools import compress, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -71,20 +71,31 @@ def short(anchor: np.ndarray) -> np.ndarray:
     return (mix(anchor) >> np.uint64(32)).astype(np.uint32)
 
 
-def repeated_spans(pieces: list[bytes], docs: np.ndarray) -> Iterator[tuple[int, int, int]]:
+def repeated_spans(pieces: list[bytes], docs: np.ndarray, anchor: np.ndarray) -> Iterator[tuple[int, int, int]]:
     """(piece, start, end) of the strings that a piece of a smaller document has too.
 
     Equal pieces are sorted once, for the smallest document; those of others repeat it whole.
+    Equal strings have equal anchors, so pieces whose anchor is then left in one document only
+    have nothing more in common with others and are not sorted.
     """
     owners: dict[bytes, list[int]] = {}
+    ids = docs.tolist()
     for i in np.argsort(docs, kind="stable").tolist():
         own = owners.setdefault(pieces[i], [])
-        if own and docs[i] > docs[own[0]]:
+        if own and ids[i] > ids[own[0]]:
             yield i, 0, len(pieces[i])
         else:
             own.append(i)
-    pieces, places = list(owners), list(owners.values())
-    docs = docs[[own[0] for own in places]]
+    first = np.array([own[0] for own in owners.values()])
+    order = np.lexsort((docs[first], anchor[first]))
+    heads = np.flatnonzero(np.append(True, np.diff(anchor[first[order]]) != 0))
+    ends = np.append(heads[1:], len(order))
+    several = np.zeros(len(first), bool)
+    several[order] = np.repeat(docs[first[order[heads]]] != docs[first[order[ends - 1]]], ends - heads)
+    if not several.any():
+        return
+    pieces, places = list(compress(owners, several)), list(compress(owners.values(), several))
+    docs = docs[first[several]]
     sizes = np.array([len(p) for p in pieces])
     text = np.frombuffer(b"\0".join(pieces) + b"\0\0", np.uint8).astype(np.int64) + 2
     starts = np.cumsum(sizes + 1) - sizes - 1
@@ -176,14 +187,9 @@ def without_repeated_bytes(docs: DataFrame) -> DataFrame:
 
         def solve(table: pa.Table) -> pa.RecordBatch:
             docs, starts = table["doc_id"].to_numpy(), table["start"].to_numpy()
-            found = list(repeated_spans(table["piece"].to_pylist(), docs))
-            return pa.RecordBatch.from_pydict(
-                {
-                    "doc_id": pa.array([docs[p] for p, _, _ in found], pa.int64()),
-                    "start": pa.array([starts[p] + a for p, a, _ in found], pa.int64()),
-                    "end": pa.array([starts[p] + b for p, _, b in found], pa.int64()),
-                }
-            )
+            found = repeated_spans(table["piece"].to_pylist(), docs, table["anchor"].to_numpy())
+            piece, start, end = np.array(list(found), np.int64).reshape(-1, 3).T
+            return pa.RecordBatch.from_pydict({"doc_id": docs[piece], "start": starts[piece] + start, "end": starts[piece] + end})
 
         for batch in batches:
             held.append(batch)

@@ -5,7 +5,8 @@ from hashlib import sha256
 
 import numpy as np
 
-from loadwright.llm.repeated_bytes import without_repeated_bytes
+from loadwright.llm import repeated_bytes
+from loadwright.llm.repeated_bytes import repeated_spans, without_repeated_bytes
 from loadwright.llm.suffix_array import suffix_array
 
 
@@ -34,3 +35,16 @@ def test_removes_what_an_earlier_document_has(spark):
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in without_repeated_bytes(docs).collect()}
     assert got == expected
     assert without_repeated_bytes(docs.limit(0)).count() == 0
+
+
+def test_sorts_only_pieces_whose_anchor_is_left_in_several_documents(monkeypatch):
+    sorted_bytes, sort = [], repeated_bytes.suffix_array
+    monkeypatch.setattr(repeated_bytes, "suffix_array", lambda text: sorted_bytes.append(len(text)) or sort(text))
+    copy, other = b"a" * 30 + b"b" * 30, b"c" * 60
+    docs, anchor = np.array([3, 1, 2, 5, 1]), np.array([7, 7, 7, 9, 7])
+    assert sorted(repeated_spans([copy, copy, copy, other, copy], docs, anchor)) == [(0, 0, 60), (2, 0, 60)]
+    assert sorted_bytes == []
+    longer = b"x" + copy
+    found = list(repeated_spans([copy, longer, other], np.array([1, 2, 3]), np.array([7, 7, 9])))
+    assert found == [(1, 1, 61)]
+    assert sorted_bytes == [len(copy) + len(longer) + 3]
