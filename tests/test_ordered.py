@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from loadwright.functions.ordered import prefix_last, prefix_reset_sum, with_last_marked, with_quote_states
+from loadwright.functions.ordered import prefix_last, prefix_reset_sum, with_byte_offsets, with_last_marked, with_quote_states
 
 
 def _transition_rows(seed, files=3, lines=40):
@@ -102,3 +102,13 @@ def test_record_starts_match_sequential(spark, chunk):
         state[f] = out
     assert {k: v[:3] for k, v in got.items()} == want
     assert all(v[3] == first.get(k[0]) for k, v in got.items())
+
+
+def test_byte_offsets_are_found_in_bounded_parts(spark):
+    lines = spark.range(400).select(
+        F.lit(1).alias("file_id"), F.col("id").alias("line_no"), F.floor(F.col("id") / 10).alias("chunk"), F.lit(4).alias("n")
+    )
+    found = with_byte_offsets(lines.coalesce(1), ["file_id"], "n", limit=1500, parts=8)
+    rows = found.select("line_no", "start_offset", F.spark_partition_id().alias("part")).collect()
+    assert sorted((r.line_no, r.start_offset) for r in rows) == [(i, 5 * i) for i in range(300)]
+    assert len({r.part for r in rows}) > 3
