@@ -105,10 +105,15 @@ def test_record_starts_match_sequential(spark, chunk):
 
 
 def test_byte_offsets_are_found_in_bounded_parts(spark):
-    lines = spark.range(400).select(
-        F.lit(1).alias("file_id"), F.col("id").alias("line_no"), F.floor(F.col("id") / 10).alias("chunk"), F.lit(4).alias("n")
-    )
+    rows = [(f, i, i // 10, 4) for f in (1, 2) for i in range(400)]
+    lines = spark.createDataFrame(rows, "file_id long, line_no long, chunk long, n int")
     found = with_byte_offsets(lines.coalesce(1), ["file_id"], "n", limit=1500, parts=8)
-    rows = found.select("line_no", "start_offset", F.spark_partition_id().alias("part")).collect()
-    assert sorted((r.line_no, r.start_offset) for r in rows) == [(i, 5 * i) for i in range(300)]
+    # Lines of real files are too large to be broadcast.
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = found.select("file_id", "line_no", "start_offset", F.spark_partition_id().alias("part")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sorted((r.file_id, r.line_no, r.start_offset) for r in rows) == [(f, i, 5 * i) for f in (1, 2) for i in range(300)]
     assert len({r.part for r in rows}) > 3
