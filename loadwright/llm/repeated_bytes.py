@@ -14,7 +14,7 @@ empty.  Rows with the same doc_id count as one document for matching; rows witho
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from hashlib import sha256
 from itertools import compress, groupby
 
@@ -31,6 +31,8 @@ LENGTH = 50
 GRAM = 16
 #: Bytes of text behind one bucket of anchors, and of pieces read for one suffix array.
 BUCKET_BYTES, SHARD_BYTES = 1 << 25, 1 << 22
+#: Documents meet their anchors in so many groups at least; large inputs have one per BUCKET_BYTES.
+GROUPS = 1024
 
 
 def anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -71,6 +73,30 @@ def short(anchor: np.ndarray) -> np.ndarray:
     return (mix(anchor) >> np.uint64(32)).astype(np.uint32)
 
 
+def group_of(doc_id, groups: int):
+    """The group of documents (a column or an array of ids), which is even for ids in regular steps too."""
+    prime = 2**31 - 1
+    return (doc_id % prime + prime) % prime * 1327217885 % prime % groups
+
+
+def packed(key: np.ndarray, ids: np.ndarray, anchor: np.ndarray) -> pa.RecordBatch:
+    """One row per key: its ids in runs, the length of each run, and the anchors."""
+    order, rows = np.argsort(key, kind="stable"), []
+    for p in _cut(order, key[order]):
+        own = ids[p]
+        heads = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+        counts = np.diff(np.append(heads, len(p))).astype(np.uint32)
+        rows.append((int(key[p[0]]), own[heads].tobytes(), counts.tobytes(), anchor[p].tobytes()))
+    columns = [pa.array([r[k] for r in rows], pa.binary() if k else pa.int64()) for k in range(4)]
+    return pa.RecordBatch.from_arrays(columns, ["key", "docs", "counts", "anchors"])
+
+
+def unpacked(rows: Iterable[tuple[bytes, bytes, bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """(id, anchor) of all anchors in rows of ``packed``, given without their keys."""
+    ids, counts, anchor = (np.frombuffer(b"".join(x), t) for x, t in zip(zip(*rows, strict=True), (np.int64, np.uint32, np.uint32), strict=True))
+    return np.repeat(ids, counts), anchor
+
+
 def repeated_spans(pieces: list[bytes], docs: np.ndarray, anchor: np.ndarray) -> Iterator[tuple[int, int, int]]:
     """(piece, start, end) of the strings that a piece of a smaller document has too.
 
@@ -128,28 +154,20 @@ def without_repeated_bytes(docs: DataFrame) -> DataFrame:
     named = source.where("doc_id is not null and text is not null")
     total = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, -(-total // BUCKET_BYTES))
+    groups = max(GROUPS, buckets)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for start, texts in slices(batch.column(1)):
                 owner, anchor, _, _ = anchors(*_bytes_of(texts))
-                bucket, anchor = (anchor % np.uint64(buckets)).astype(np.int64), short(anchor)
-                order = np.argsort(bucket, kind="stable")
-                rows = []
-                for p in _cut(order, bucket[order]):
-                    heads = np.flatnonzero(np.diff(owner[p], prepend=-1))
-                    counts = np.diff(np.append(heads, len(p))).astype(np.uint32)
-                    rows.append((int(bucket[p[0]]), ids[start + owner[p[heads]]].tobytes(), counts.tobytes(), anchor[p].tobytes()))
-                columns = [pa.array([r[k] for r in rows], pa.binary() if k else pa.int64()) for k in range(4)]
-                yield pa.RecordBatch.from_arrays(columns, ["bucket", "docs", "counts", "anchors"])
+                yield packed((anchor % np.uint64(buckets)).astype(np.int64), ids[start + owner], short(anchor))
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """(doc_id, anchors) of anchors in two documents or more; buckets arrive in order."""
+        """Anchors in two documents or more, by group of documents; buckets arrive in order."""
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
         for _, bucket in groupby(rows, lambda row: row[0]):
-            ids, counts, found = (np.frombuffer(b"".join(x), t) for x, t in zip(list(zip(*bucket, strict=True))[1:], (np.int64, np.uint32, np.uint32), strict=True))
-            owner = np.repeat(ids, counts)
+            owner, found = unpacked(row[1:] for row in bucket)
             order = np.lexsort((owner, found))
             owner, anchor = owner[order], found[order]
             new = np.append(True, (np.diff(anchor) != 0) | (np.diff(owner) != 0))
@@ -158,28 +176,46 @@ def without_repeated_bytes(docs: DataFrame) -> DataFrame:
             again |= np.append(again[1:], False)
             owner, anchor = owner[again], anchor[again]
             order = np.argsort(owner, kind="stable")
-            for k in range(0, len(cuts := _cut(order, owner[order])), 5000):
-                some = cuts[k : k + 5000]
-                yield pa.RecordBatch.from_pydict({"doc_id": [int(owner[p[0]]) for p in some], "anchors": [anchor[p].tobytes() for p in some]})
+            yield packed(group_of(owner[order], groups), owner[order], anchor[order])
 
     pieces_schema = "doc_id long, anchor long, start long, piece binary"
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The text around shared anchors.  The anchors of a group arrive before its texts."""
+        group, held, known = -1, [], None
         for batch in batches:
-            for start, texts in slices(batch.column(1)):
-                data, bounds = _bytes_of(texts)
-                owner, anchor, first, end = anchors(data, bounds)
-                brief = short(anchor)
-                cuts = np.searchsorted(owner, np.arange(len(texts) + 1))
-                keep = [np.zeros(0, np.int64)]
-                for i in range(len(texts)):
-                    wanted = np.frombuffer(b"".join(batch.column(2)[start + i].as_py()), np.uint32)
-                    keep.append(cuts[i] + np.flatnonzero(np.isin(brief[cuts[i] : cuts[i + 1]], wanted)))
-                kept = np.concatenate(keep)
-                ids = batch.column(0).to_numpy()[start + owner[kept]]
-                cut = [data[a:b].tobytes() for a, b in zip(first[kept], end[kept], strict=True)]
-                columns = [ids, anchor[kept].view(np.int64), first[kept] - bounds[owner[kept]]]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(cut, pa.binary())], ["doc_id", "anchor", "start", "piece"])
+            keys = batch["key"].to_numpy() * 2 + batch["doc_id"].is_valid().to_numpy(zero_copy_only=False)
+            for part in _cut(np.arange(len(keys)), keys):
+                rows = batch.slice(int(part[0]), len(part))
+                key, is_text = divmod(int(keys[part[0]]), 2)
+                if key != group:
+                    group, held, known = key, [], None
+                if not is_text:
+                    held += zip(*(rows[c].to_pylist() for c in ("docs", "counts", "anchors")), strict=True)
+                elif held:
+                    if known is None:
+                        owner, anchor = unpacked(held)
+                        order = np.argsort(owner, kind="stable")
+                        known = owner[order], anchor[order]
+                    yield from pieces_of(rows["doc_id"].to_numpy(), rows["text"], *known)
+
+    def pieces_of(ids: np.ndarray, texts: pa.Array, owners: np.ndarray, shared_anchors: np.ndarray) -> Iterator[pa.RecordBatch]:
+        low, high = np.searchsorted(owners, ids), np.searchsorted(owners, ids, side="right")
+        some = low < high
+        ids, low, high = ids[some], low[some], high[some]
+        for start, texts in slices(texts.filter(pa.array(some))):
+            data, bounds = _bytes_of(texts)
+            owner, anchor, first, end = anchors(data, bounds)
+            brief = short(anchor)
+            cuts = np.searchsorted(owner, np.arange(len(texts) + 1))
+            keep = [np.zeros(0, np.int64)]
+            for i in range(len(texts)):
+                wanted = shared_anchors[low[start + i] : high[start + i]]
+                keep.append(cuts[i] + np.flatnonzero(np.isin(brief[cuts[i] : cuts[i + 1]], wanted)))
+            kept = np.concatenate(keep)
+            cut = [data[a:b].tobytes() for a, b in zip(first[kept], end[kept], strict=True)]
+            columns = [ids[start + owner[kept]], anchor[kept].view(np.int64), first[kept] - bounds[owner[kept]]]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(cut, pa.binary())], ["doc_id", "anchor", "start", "piece"])
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Suffix arrays over whole anchors, which arrive in order."""
@@ -225,9 +261,11 @@ def without_repeated_bytes(docs: DataFrame) -> DataFrame:
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), span)
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds)], list(names))
 
-    counted = named.mapInArrow(count, "bucket long, docs binary, counts binary, anchors binary").repartition("bucket").sortWithinPartitions("bucket")
-    wanted = counted.mapInArrow(shared, "doc_id long, anchors binary").groupBy("doc_id").agg(F.collect_list("anchors").alias("anchors"))
-    dealt = named.join(wanted, "doc_id").mapInArrow(pieces, pieces_schema).repartition("anchor").sortWithinPartitions("anchor")
+    packed_schema = "key long, docs binary, counts binary, anchors binary"
+    wanted = named.mapInArrow(count, packed_schema).repartition("key").sortWithinPartitions("key").mapInArrow(shared, packed_schema)
+    grouped = named.withColumn("key", group_of(F.col("doc_id"), groups)).unionByName(wanted, allowMissingColumns=True)
+    met = grouped.repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(pieces, pieces_schema)
+    dealt = met.repartition("anchor").sortWithinPartitions("anchor")
     dealt.mapInArrow(match, "doc_id long, start long, end long").write.parquet(folder)
     spans = spark.read.parquet(folder).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, spans array<struct<start: long, end: long>>"

@@ -6,7 +6,7 @@ from hashlib import sha256
 import numpy as np
 
 from loadwright.llm import repeated_bytes
-from loadwright.llm.repeated_bytes import repeated_spans, without_repeated_bytes
+from loadwright.llm.repeated_bytes import group_of, packed, repeated_spans, unpacked, without_repeated_bytes
 from loadwright.llm.suffix_array import suffix_array
 
 
@@ -48,3 +48,24 @@ def test_sorts_only_pieces_whose_anchor_is_left_in_several_documents(monkeypatch
     found = list(repeated_spans([copy, longer, other], np.array([1, 2, 3]), np.array([7, 7, 9])))
     assert found == [(1, 1, 61)]
     assert sorted_bytes == [len(copy) + len(longer) + 3]
+
+
+def test_rows_of_shared_anchors_do_not_grow_with_documents():
+    ids, anchor = np.repeat(np.arange(0, 500_000, 100), 3), np.arange(15_000, dtype=np.uint32)
+    rows = packed(group_of(ids, 16), ids, anchor)
+    assert rows["key"].to_pylist() == list(range(16))
+    back = unpacked(zip(*(rows[c].to_pylist() for c in ("docs", "counts", "anchors")), strict=True))
+    assert sorted(zip(*back, strict=True)) == list(zip(ids, anchor, strict=True))
+    assert max(map(len, rows["docs"].to_pylist())) < 2 * 8 * 5000 / 16
+
+
+def test_finds_the_same_in_many_buckets_and_groups(spark, monkeypatch):
+    rng = random.Random(5)
+    shared = ["".join(rng.choices("abcdé", k=90)) for _ in range(12)]
+    rows = [(i * 7 - 200, "".join(rng.choices("xyz", k=rng.randint(0, 80))) + " ".join(rng.sample(shared, 2))) for i in range(90)]
+    docs = spark.createDataFrame([*rows, (-200, shared[0] + "!"), (9, None)], "doc_id long, text string")
+    found = sorted(without_repeated_bytes(docs).collect())
+    assert sum(r.n_removed for r in found) > 5000
+    monkeypatch.setattr(repeated_bytes, "BUCKET_BYTES", 700)
+    monkeypatch.setattr(repeated_bytes, "GROUPS", 5)
+    assert sorted(without_repeated_bytes(docs).collect()) == found
