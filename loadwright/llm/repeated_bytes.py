@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.llm.shingles import _BYTE, _STEP, mix, slices
-from loadwright.llm.suffix_array import permuted_prefixes, suffix_array
+from loadwright.llm.suffix_array import repeats_previous, suffix_array
 from loadwright.session import new_run_folder
 
 LENGTH = 50
@@ -123,15 +123,15 @@ def repeated_spans(pieces: list[bytes], docs: np.ndarray, anchor: np.ndarray) ->
     pieces, places = list(compress(owners, several)), list(compress(owners.values(), several))
     docs = docs[first[several]]
     sizes = np.array([len(p) for p in pieces])
-    text = np.frombuffer(b"\0".join(pieces) + b"\0\0", np.uint8).astype(np.int64) + 2
+    joined = b"\0".join(pieces) + b"\0\0"
+    text = np.frombuffer(joined, np.uint8).astype(np.int64) + 2
     starts = np.cumsum(sizes + 1) - sizes - 1
     text[starts + sizes], text[-1] = 1, 0
     piece = np.repeat(np.arange(len(pieces)), sizes + 1)
     order = suffix_array(text)
     order = order[order < len(piece)]
     order = order[order - starts[piece[order]] + LENGTH <= sizes[piece[order]]]
-    common = permuted_prefixes(text, order, LENGTH)[order]
-    heads = np.flatnonzero(common < LENGTH)
+    heads = np.flatnonzero(~repeats_previous(joined, order, LENGTH))
     owner = docs[piece[order]]
     least = np.repeat(np.minimum.reduceat(owner, heads), np.diff(np.append(heads, len(order))))
     hit = np.sort(order[owner > least])

@@ -89,20 +89,15 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     return _induce(text, smaller, leftmost[np.argsort(names)])
 
 
-def permuted_prefixes(text: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
-    """For each start in ``order``, in text order, the length of the prefix it has in common with
-    the start before it in ``order``, up to ``most``; -1 for all other positions."""
-    out = np.full(len(text), -1, np.int64)
-    if len(order):
-        a, b = order[1:], order[:-1]
-        common, going = np.zeros(len(a), np.int64), np.arange(len(a))
-        for k in range(most):
-            x, y = a[going] + k, b[going] + k
-            fits = (x < len(text)) & (y < len(text))
-            going = going[fits]
-            going = going[text[x[fits]] == text[y[fits]]]
-            if not len(going):
-                break
-            common[going] += 1
-        out[order[0]], out[a] = 0, common
+def repeats_previous(data: bytes, order: np.ndarray, length: int) -> np.ndarray:
+    """Whether the ``length`` bytes (8 or more) at each start in ``order`` equal those at the start before it.
+
+    All of ``order`` must have that many bytes of ``data`` left.  Eight are compared at a time.
+    """
+    words = np.ndarray(max(0, len(data) - 7), np.uint64, data, strides=(1,))
+    same = np.arange(1, len(order))
+    for k in [*range(0, length - 8, 8), length - 8]:
+        same = same[words[order[same] + k] == words[order[same - 1] + k]]
+    out = np.zeros(len(order), bool)
+    out[same] = True
     return out

@@ -7,7 +7,7 @@ import numpy as np
 
 from loadwright.llm import repeated_bytes
 from loadwright.llm.repeated_bytes import group_of, packed, repeated_spans, unpacked, without_repeated_bytes
-from loadwright.llm.suffix_array import suffix_array
+from loadwright.llm.suffix_array import repeats_previous, suffix_array
 
 
 def test_suffix_array():
@@ -17,6 +17,13 @@ def test_suffix_array():
         assert list(suffix_array(text)) == sorted(range(len(text)), key=lambda i: list(text[i:]))
 
 
+def test_compares_neighbours_over_the_whole_length():
+    data = b"0123456789ab" * 2 + b"0123456789aX" + b"X123456789ab"
+    assert list(repeats_previous(data, np.array([0, 12, 24, 36, 0]), 12)) == [False, True, False, False, False]
+    assert list(repeats_previous(data, np.array([0, 12, 24]), 11)) == [False, True, True]
+    assert list(repeats_previous(b"", np.array([], int), 50)) == []
+
+
 def test_removes_what_an_earlier_document_has(spark):
     rng = random.Random(3)
     make = lambda n: "".join(rng.choices("abc é", k=n))
